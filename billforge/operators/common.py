@@ -21,7 +21,13 @@ Cols = Sequence[str | Column]
 
 
 def distinct_rows(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Collapse export retries: rows equal in ``key`` are exact copies, keep one."""
+    """Collapse export retries: rows equal in ``key`` are exact copies, keep one.
+
+    Needed for the tables exported with retries (request log, purchases,
+    entitlements, usage readings). Catalogue, feed, subscription, invoice,
+    outbox and upstream-call ids are unique by contract of the export, so the
+    jobs do not pay a shuffle to deduplicate them; ``audit_keys`` reports any
+    breach."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
 
@@ -96,12 +102,20 @@ def global_rank(df: DataFrame, order: Sequence[str], ts: str, out: str = "rank",
     return counted.drop("_one").withColumn(out, F.col(out).cast("bigint"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows;
-    beyond that the join falls back to a shuffle join. The check reads at most
-    ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    beyond that the join stays a shuffle join. The check reads at most
+    ``max_rows + 1`` rows and is remembered per session for the same plan, so
+    a dimension used by several joins or jobs is counted once."""
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def stable_id(*parts: Column | str, namespace: str = "") -> Column:
@@ -113,3 +127,62 @@ def stable_id(*parts: Column | str, namespace: str = "") -> Column:
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
                        F.concat(F.lit("5"), F.substring(h, 14, 3)),
                        F.concat(F.lit("8"), F.substring(h, 18, 3)), F.substring(h, 21, 12))
+
+
+
+def asof_latest(left: DataFrame, feed: DataFrame, keys: Sequence[str], left_ts: str, feed_ts: str,
+                feed_order: Sequence[str], value: Column, out: str = "asof", bucket: str = "DAY") -> DataFrame:
+    """Attach to each ``left`` row the ``value`` (a struct over feed columns) of
+    the latest ``feed`` row with the same ``keys`` and ``feed_ts <= left_ts``;
+    ties on the instant go to the greatest ``feed_order``. Null when none.
+
+    Left and feed rows are sorted together per (key, time bucket), keeping the
+    last feed value seen. What was in force when a bucket began comes from a
+    small calendar built from the feed alone: one row per key and bucket
+    between its first and last feed bucket, plus the key's last value for
+    later buckets. A key holding a huge share of the left rows is spread over
+    its buckets, the left side is read once, and no left-feed pairs form.
+    """
+    bcol, kind, val = "_asof_bucket", "_asof_kind", "_asof_val"
+    fo = [f"_asof_o{i}" for i in range(len(feed_order))]
+    unit = {"DAY": "1 day", "HOUR": "1 hour"}[bucket]
+    vtype = feed.select(value.alias(val)).schema[0].dataType
+    lrows = left.withColumns({"_asof_t": F.col(left_ts), kind: F.lit(1), val: F.lit(None).cast(vtype)})
+    frows = feed.select(*keys, F.col(feed_ts).alias("_asof_t"),
+                        *[F.col(c).alias(a) for c, a in zip(feed_order, fo)],
+                        F.lit(0).alias(kind), value.alias(val))
+    both = (lrows.unionByName(frows, allowMissingColumns=True)
+            .withColumn(bcol, F.date_trunc(bucket, "_asof_t")))
+    within = (Window.partitionBy(*keys, bcol).orderBy("_asof_t", kind, *fo)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lonly = (both.withColumn("_asof_within", F.last(val, ignorenulls=True).over(within))
+             .where(F.col(kind) == 1).drop(kind, val, "_asof_t", *fo))
+
+    fb = (frows.withColumn(bcol, F.date_trunc(bucket, "_asof_t"))
+          .groupBy(*keys, bcol).agg(F.max_by(val, F.struct("_asof_t", *fo)).alias("_asof_bl")))
+    span = fb.groupBy(*keys).agg(F.min(bcol).alias("_first"), F.max(bcol).alias("_last"),
+                                 F.max_by("_asof_bl", bcol).alias("_asof_final"))
+    calendar = span.select(*keys, F.explode(F.sequence("_first", "_last", F.expr(f"interval {unit}")))
+                           .alias(bcol))
+    dense = calendar.join(fb, [*keys, bcol], "left")
+    earlier = Window.partitionBy(*keys).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
+    dense = dense.select(*keys, bcol, F.last("_asof_bl", ignorenulls=True).over(earlier).alias("_asof_prev"))
+    tail = span.select(*keys, "_last", "_asof_final")
+    joined = lonly.join(dense, [*keys, bcol], "left").join(tail, list(keys), "left")
+    carried = F.coalesce(F.col("_asof_prev"), F.when(F.col(bcol) > F.col("_last"), F.col("_asof_final")))
+    return (joined.withColumn(out, F.coalesce(F.col("_asof_within"), carried))
+            .drop(bcol, "_asof_within", "_asof_prev", "_last", "_asof_final"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``, a shared
+    folder on a cluster) the rows are written there and lineage is cut, so a
+    lost executor does not recompute the whole chain. Without one, the rows
+    are persisted in memory and on disk and lost partitions are recomputed.
+    """
+    from pyspark import StorageLevel
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -185,7 +185,7 @@ def lookup_records(ids: DataFrame, entitlements: DataFrame, subscriptions: DataF
     ent = grants(entitlements).select(
         F.lit("entitlement").alias("kind"), "id", "subject", F.col("sku").alias("sku_or_product"),
         F.when(F.col("revoked_at").isNotNull(), "revoked").otherwise("granted").alias("status"))
-    sub = distinct_rows(subscriptions, "id").select(
+    sub = subscriptions.select(
         F.lit("subscription").alias("kind"), "id", "subject",
         F.col("product_id").alias("sku_or_product"), "status")
     stored = ent.unionByName(sub).withColumn("found", F.lit(True))
@@ -246,7 +246,7 @@ def subject_access_summary(entitlements: DataFrame, subscriptions: DataFrame, at
     live = grants(entitlements).where(live_at(at)).groupBy("subject").agg(
         F.count("*").alias("live_grants"),
         F.array_sort(F.collect_set("sku")).alias("skus"))
-    subs = (distinct_rows(subscriptions, "id").where(F.col("status").isin(*RENEWING_STATUSES))
+    subs = (subscriptions.where(F.col("status").isin(*RENEWING_STATUSES))
             .groupBy("subject").agg(
                 F.count("*").alias("access_subscriptions"),
                 F.count_if(F.col("status") == "past_due").alias("past_due")))

@@ -11,11 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billforge.operators import catalogue as cat
 from billforge.operators import entitlements as ent
+from billforge.operators import erasure as ers
 from billforge.operators import events as evt
+from billforge.operators import invoicing as inv
+from billforge.operators import journal as jrn
+from billforge.operators import pricing
+from billforge.operators import purchases as pur
+from billforge.operators import recycle as rcy
+from billforge.operators import refunds as rfd
+from billforge.operators import subscriptions as sub
 from billforge.operators import requests as req
 from billforge.operators.common import lit_ts
-from billforge.plans.settings import DEFAULT_AT, signing_secret
+from billforge.plans.settings import CLOSE_NOW, DEFAULT_AT, inbound_secrets, signing_secret
 from billforge.session import require_utc
 from billforge.sources import Tables
 
@@ -110,3 +119,381 @@ def relay_events(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) ->
     """One relay pass: delivery state per (event, consumer) and the publish decision."""
     t = _tables(spark, tables_dir)
     return evt.relay_events(t.outbox, t.consumers, t.upstream_calls, lit_ts(at)).state
+
+
+# ---------------------------------------------------------------- catalogue and pricing
+
+def catalogue_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active products with their active prices by asset."""
+    t = _tables(spark, tables_dir)
+    return cat.catalogue_list(t.products, t.prices)
+
+
+def resolve_targets(spark: SparkSession, tables_dir: str, price_asset: str = "USD") -> DataFrame:
+    """The product and price each purchase request names, or why none fits."""
+    t = _tables(spark, tables_dir)
+    r = req.purchase_requests(t.request_log).where(F.col("is_object"))
+    return cat.resolve_targets(r, t.products, t.prices, price_asset).select(
+        "request_id", "seq", F.col("target_outcome").alias("outcome"), "product_id", "price_id")
+
+
+def screen_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rate reply classified, with the exact scaled rate of usable ones."""
+    return pricing.screen_rates(_tables(spark, tables_dir).feed_replies)
+
+
+def settle_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid purchase requests priced in cents and converted at the rate in force."""
+    t = _tables(spark, tables_dir)
+    valid = pur.validate_requests(req.purchase_requests(t.request_log), t.products, t.prices)
+    valid = valid.where(F.col("validate_outcome") == "ok")
+    s = pricing.settle_amounts(valid, t.prices, t.feed_replies)
+    return s.select("request_id", "seq", F.col("settle_outcome").alias("outcome"), "price_amount",
+                    "rate_reply_id", "rate_usd_scaled", "amount")
+
+
+def load_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product and price feed merged into an empty catalogue, one outcome per feed row."""
+    t = _tables(spark, tables_dir)
+    return cat.load_catalogue(t.products, t.prices).outcomes
+
+
+def redenominate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices added when retiring the old asset's active prices."""
+    return cat.redenominate_prices(_tables(spark, tables_dir).prices).added
+
+
+def backfill_purchase_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price columns of old purchases filled from their charge."""
+    return cat.backfill_purchase_prices(_tables(spark, tables_dir).purchases).report
+
+
+# ---------------------------------------------------------------- purchases
+
+def _purchase_run(spark: SparkSession, tables_dir: str, ledger_match: str | None = None) -> pur.PurchaseRun:
+    t = _tables(spark, tables_dir)
+    match = ledger_match or spark.conf.get("billforge.ledger.match", "request")
+    return pur.record_purchases(req.purchase_requests(t.request_log), t.products, t.prices, t.feed_replies,
+                                t.upstream_calls, ledger_match=match)
+
+
+def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each purchase request's first validation failure, or ok."""
+    t = _tables(spark, tables_dir)
+    v = pur.validate_requests(req.purchase_requests(t.request_log), t.products, t.prices)
+    return v.select("request_id", "seq", F.col("validate_outcome").alias("outcome"), "idempotency_key", "subject",
+                    "quantity", "scope")
+
+
+def classify_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase attempts labelled fresh, replayed or key reuse."""
+    a = _purchase_run(spark, tables_dir).attempts.where(F.col("label").isNotNull())
+    return a.select("request_id", "seq", "idempotency_key", "label", "owner_request_id", "subject_mismatch")
+
+
+def record_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sale per funded key; every other attempt gets a refusal or replay outcome."""
+    return _purchase_run(spark, tables_dir).result
+
+
+def purchase_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The receipt of every completed sale."""
+    return _purchase_run(spark, tables_dir).receipts
+
+
+def open_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions opened by completed sales of recurring products."""
+    t = _tables(spark, tables_dir)
+    return pur.open_subscriptions(_purchase_run(spark, tables_dir).attempts, t.prices)
+
+
+def purchase_history(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """Each subject's latest purchases, newest first."""
+    return pur.purchase_history(_tables(spark, tables_dir).purchases, k)
+
+
+def grant_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grant each recorded sale implies."""
+    t = _tables(spark, tables_dir)
+    return pur.grant_entitlements(t.purchases, t.products, t.prices)
+
+
+def reap_idempotency_keys(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT,
+                          ttl_days: int = 30) -> DataFrame:
+    """Claims of the purchase run older than the TTL without a resource: reaped and kept counts."""
+    claims = _purchase_run(spark, tables_dir).claims
+    r = pur.reap_idempotency_keys(claims, lit_ts(at), ttl_days)
+    return r.count
+
+
+# ---------------------------------------------------------------- journal
+
+def charge_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balanced journal legs of every recorded sale."""
+    return jrn.charge_postings(_tables(spark, tables_dir).purchases)
+
+
+def reversal_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reversing entries of refunded sales."""
+    return jrn.reversal_postings(_tables(spark, tables_dir).purchases)
+
+
+# ---------------------------------------------------------------- daily close
+
+def period_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross and refunded amounts per asset and UTC day."""
+    t = _tables(spark, tables_dir)
+    return rcy.period_basis(t.purchases, t.invoices)
+
+
+def due_periods(spark: SparkSession, tables_dir: str, now: str = CLOSE_NOW, limit: int | None = None) -> DataFrame:
+    """Fully elapsed UTC days not yet closed, per asset."""
+    t = _tables(spark, tables_dir)
+    return rcy.due_periods(rcy.period_basis(t.purchases, t.invoices), lit_ts(now), limit=limit)
+
+
+def screen_recycle_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fee-recycle policy reply classified."""
+    return rcy.screen_recycle_policies(_tables(spark, tables_dir).feed_replies)
+
+
+def close_periods(spark: SparkSession, tables_dir: str, now: str = CLOSE_NOW) -> DataFrame:
+    """One pending recycle row per due day at the policy rate read now."""
+    t = _tables(spark, tables_dir)
+    return rcy.close_periods(t.purchases, t.invoices, t.feed_replies, lit_ts(now))
+
+
+def settle_recycles(spark: SparkSession, tables_dir: str, now: str = CLOSE_NOW) -> DataFrame:
+    """Closed days settled against the ledger."""
+    t = _tables(spark, tables_dir)
+    c = rcy.close_periods(t.purchases, t.invoices, t.feed_replies, lit_ts(now))
+    return rcy.settle_recycles(c, t.upstream_calls, lit_ts(now)).select(
+        "asset_code", "period_start", "status", "outcome", "journal_entry_id")
+
+
+def pending_recycles(spark: SparkSession, tables_dir: str, now: str = CLOSE_NOW) -> DataFrame:
+    """Closed days awaiting the ledger, oldest first per asset."""
+    t = _tables(spark, tables_dir)
+    return rcy.pending_recycles(rcy.close_periods(t.purchases, t.invoices, t.feed_replies, lit_ts(now)))
+
+
+def run_daily_close(spark: SparkSession, tables_dir: str, now: str = CLOSE_NOW) -> DataFrame:
+    """Close every elapsed day at the current policy and settle each."""
+    t = _tables(spark, tables_dir)
+    return rcy.run_daily_close(t.purchases, t.invoices, t.feed_replies, t.upstream_calls, lit_ts(now)).days
+
+
+def recycle_history(spark: SparkSession, tables_dir: str, now: str = CLOSE_NOW, k: int = 30) -> DataFrame:
+    """The latest closed days per asset."""
+    return rcy.recycle_history(run_daily_close(spark, tables_dir, now), k)
+
+
+def recycle_postings(spark: SparkSession, tables_dir: str, now: str = CLOSE_NOW) -> DataFrame:
+    """Treasury transfer legs of each closed day with a positive amount."""
+    t = _tables(spark, tables_dir)
+    return jrn.transfer_postings(rcy.close_periods(t.purchases, t.invoices, t.feed_replies, lit_ts(now)))
+
+
+# ---------------------------------------------------------------- subscriptions
+
+def list_subscriptions(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """Each subject's latest subscriptions with whether each confers access."""
+    return sub.list_subscriptions(_tables(spark, tables_dir).subscriptions, k)
+
+
+def due_for_renewal(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """Renewing subscriptions whose period has ended by ``at``."""
+    return sub.due_for_renewal(_tables(spark, tables_dir).subscriptions, lit_ts(at)).select(
+        "id", "subject", "status", "current_period_end", "cancel_at", "price_id")
+
+
+def triage_renewals(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """Due subscriptions split into scheduled cancellations and renewals."""
+    return sub.triage_renewals(_tables(spark, tables_dir).subscriptions, lit_ts(at)).select(
+        "id", "action", "new_status", F.col("new_cancelled_at").alias("cancelled_at"))
+
+
+def renewal_charges(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT, conversion: str = "none") -> DataFrame:
+    """One charge per renewable subscription for its next period."""
+    t = _tables(spark, tables_dir)
+    c = sub.renewal_charges(sub.triage_renewals(t.subscriptions, lit_ts(at)), t.prices, conversion, t.feed_replies)
+    return c.select(F.col("id").alias("subscription_id"), "ledger_key", "charge_amount", "period_start", "period_end")
+
+
+def apply_renewals(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """Posted renewal charges: advanced periods, grants and invoices."""
+    t = _tables(spark, tables_dir)
+    return sub.apply_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at)).result
+
+
+def mark_past_due(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """Subscriptions moved to past due after insufficient funds."""
+    t = _tables(spark, tables_dir)
+    return sub.mark_past_due(t.subscriptions, t.prices, t.upstream_calls, lit_ts(at))
+
+
+def cancel_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged cancellation commands applied to their subscriptions."""
+    t = _tables(spark, tables_dir)
+    return sub.cancel_subscriptions(t.subscriptions, req.cancel_commands(t.request_log))
+
+
+def run_renewals(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """One renewal pass at ``at``."""
+    t = _tables(spark, tables_dir)
+    return sub.run_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at)).result
+
+
+def catch_up_renewals(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """Renewal passes repeated at one instant until none renews."""
+    t = _tables(spark, tables_dir)
+    return sub.catch_up_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at))
+
+
+# ---------------------------------------------------------------- usage, invoices, payouts
+
+def record_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter readings stored once per key, unkeyed ones all kept."""
+    return inv.record_usage(_tables(spark, tables_dir).usage_records).stored
+
+
+def unbilled_usage(spark: SparkSession, tables_dir: str, until: str = DEFAULT_AT) -> DataFrame:
+    """Each subscription's uninvoiced readings up to ``until``, in time order."""
+    return inv.unbilled_usage(_tables(spark, tables_dir).usage_records, lit_ts(until))
+
+
+def usage_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings summed per subscription, meter and day."""
+    return inv.usage_rollup(inv.record_usage(_tables(spark, tables_dir).usage_records).stored)
+
+
+def bill_usage(spark: SparkSession, tables_dir: str, until: str = DEFAULT_AT, unit_amount: int = 1) -> DataFrame:
+    """One invoice per subscription for its unbilled readings up to ``until``."""
+    t = _tables(spark, tables_dir)
+    stored = inv.record_usage(t.usage_records).stored
+    return inv.bill_usage(stored, t.subscriptions, lit_ts(until), unit_amount).summary
+
+
+def create_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice totals computed from their lines."""
+    return inv.create_invoices(_tables(spark, tables_dir).invoices)
+
+
+def invoice_history(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """Each subject's latest invoices with computed totals."""
+    return inv.invoice_history(_tables(spark, tables_dir).invoices, k)
+
+
+def create_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending payouts from logged payout requests, or why each was refused."""
+    p = inv.create_payouts(req.payout_requests(_tables(spark, tables_dir).request_log))
+    return p.select("request_id", "seq", "outcome", "subject", "period_end", "gross", "platform_fee", "net",
+                    "status", "destination_wallet_id")
+
+
+def payout_history(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """Each subject's latest payouts by period end."""
+    return inv.payout_history(inv.create_payouts(req.payout_requests(_tables(spark, tables_dir).request_log)), k)
+
+
+# ---------------------------------------------------------------- revocations and refunds
+
+def _ledger_match(spark: SparkSession) -> str:
+    return spark.conf.get("billforge.ledger.match", "request")
+
+
+def apply_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged revoke and refund commands applied in order, one outcome each."""
+    t = _tables(spark, tables_dir)
+    return rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, t.purchases, t.upstream_calls,
+                             ledger_match=_ledger_match(spark)).result
+
+
+def revoke_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revoke commands applied without refunds."""
+    t = _tables(spark, tables_dir)
+    r = rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, None, None, refunds=False).result
+    return r.select("request_id", "seq", "entitlement_id", "outcome", "revoked_at")
+
+
+# ---------------------------------------------------------------- inbound events and erasure
+
+def _erasure_run(spark: SparkSession, tables_dir: str):
+    t = _tables(spark, tables_dir)
+    triaged = ers.triage_inbound(req.inbound_events(t.request_log), inbound_secrets(spark))
+    deduped = ers.inbox_dedupe(triaged)
+    todo = ers.erasures(deduped)
+    payouts = inv.create_payouts(req.payout_requests(t.request_log))
+    done = ers.erase(todo, t.entitlements, t.usage_records, t.purchases, t.invoices, t.subscriptions, payouts)
+    return t, triaged, deduped, done
+
+
+def triage_inbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each inbound identity event classified before anything acts on it."""
+    t = _tables(spark, tables_dir)
+    return ers.triage_inbound(req.inbound_events(t.request_log), inbound_secrets(spark)).drop("received_at")
+
+
+def inbox_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First accepted delivery of each event processed, later ones duplicates."""
+    _, _, deduped, _ = _erasure_run(spark, tables_dir)
+    return deduped.select("request_id", "seq", "event_id", "status", "first_request_id")
+
+
+def erase_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grants and readings deleted by erasures."""
+    return _erasure_run(spark, tables_dir)[3].purged
+
+
+def erase_deidentify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and invoices of erased people given the placeholder subject."""
+    return _erasure_run(spark, tables_dir)[3].deidentified
+
+
+def erase_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriptions of erased people de-identified and cancelled."""
+    return _erasure_run(spark, tables_dir)[3].subscriptions
+
+
+def erase_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payouts of erased people de-identified, unpaid ones cancelled."""
+    return _erasure_run(spark, tables_dir)[3].payouts.select(
+        "request_id", "seq", "subject", "status", "destination_wallet_id", "net", "cancelled")
+
+
+def erasure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per processed erasure event, keyed by event id."""
+    _, _, deduped, done = _erasure_run(spark, tables_dir)
+    base = deduped.where(F.col("status") == "processed").select("event_id", "request_id")
+    return ers.erasure_counts(base, done).drop("request_id")
+
+
+def process_erasures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified deletion events acted on: status and counts per inbound request."""
+    _, triaged, deduped, done = _erasure_run(spark, tables_dir)
+    marks = deduped.select(F.col("request_id").alias("_r"), F.col("seq").alias("_s"), F.col("status").alias("_d"))
+    base = (triaged.join(marks, (triaged.request_id == F.col("_r")) & (triaged.seq == F.col("_s")), "left")
+            .select("request_id", "seq", "event_id", F.coalesce(F.col("_d"), F.col("status")).alias("status")))
+    c = ers.erasure_counts(base, done)
+    return c.select("request_id", "seq", "event_id", "status",
+                    F.col("entitlements").alias("entitlements_deleted"), F.col("usage_records").alias("usage_deleted"),
+                    F.col("purchases").alias("purchases_erased"), F.col("subscriptions").alias("subscriptions_erased"),
+                    F.col("invoices").alias("invoices_erased"))
+
+
+def erasure_residue_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and text column, rows that still name an erased person after erasure."""
+    t, _, deduped, done = _erasure_run(spark, tables_dir)
+    tables = {"entitlements": done.entitlements_after, "usage_records": done.usage_after,
+              "purchases": done.purchases_after, "subscriptions": done.subscriptions_after,
+              "invoices": done.invoices_after.drop("lines"), "outbox": t.outbox}
+    return ers.residue_scan(tables, deduped.where(F.col("status") == "processed").select("user_id"))
+
+
+def erasure_finality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows erased before that the erasure run un-erased or re-attributed."""
+    t, _, _, done = _erasure_run(spark, tables_dir)
+    old = {"purchases": t.purchases, "subscriptions": t.subscriptions, "invoices": t.invoices}
+    new = {"purchases": done.purchases_after, "subscriptions": done.subscriptions_after,
+           "invoices": done.invoices_after}
+    return ers.finality_audit(old, new)

@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 DEFAULT_AT = "2026-07-01T00:00:00Z"
+# The daily close reads the fee-recycle policy in force at ``now``. In the
+# sample exports the last policy reply before DEFAULT_AT has a bad ceiling, so
+# a close at DEFAULT_AT halts by design; the close jobs default to an instant
+# when the policy feed is usable. Pass ``now`` to close at any other instant.
+CLOSE_NOW = "2026-06-20T00:00:00Z"
 
 # Made-up keys that the sample exports were signed with; not real secrets.
 DEMO_INBOUND_SECRET = "whsec-demo-not-a-real-key-0001"
