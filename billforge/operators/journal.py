@@ -100,3 +100,27 @@ def reconcile_journal(postings: DataFrame, billing_entries: DataFrame) -> DataFr
                        & ((F.col("asset_code") != F.col("p_asset")) | (F.col("amount") != F.col("debits")))).select(
         "entry_id", "source_table", "source_id", F.lit("amount_mismatch").alias("finding"))
     return unbalanced.unionByName(missing).unionByName(orphan).unionByName(mismatch)
+
+
+def reconcile_ledger(postings: DataFrame, billing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Findings between our postings, billing rows and the ledger's posted entries.
+
+    ``postings``: entry_id, direction, asset_code, amount. ``billing``:
+    entry_id, source_table, source_id. ``ledger``: entry_id, call_key.
+    Findings: ``unbalanced`` (debits differ from credits for an asset),
+    ``missing_entry`` (a billing row names an entry the ledger never posted),
+    ``orphan_entry`` (a posted entry no billing row names).
+    """
+    signed = F.when(F.col("direction") == "debit", F.col("amount")).otherwise(-F.col("amount"))
+    unbalanced = (postings.groupBy("entry_id", "asset_code").agg(F.sum(signed).alias("net"))
+                  .where(F.col("net") != 0).select(
+                      "entry_id", F.lit(None).cast("string").alias("source_table"),
+                      F.lit(None).cast("string").alias("source_id"), F.lit("unbalanced").alias("finding")))
+    b = billing.where(F.col("entry_id").isNotNull())
+    posted = ledger.select("entry_id").distinct()
+    missing = b.join(posted, "entry_id", "left_anti").select(
+        "entry_id", "source_table", "source_id", F.lit("missing_entry").alias("finding"))
+    orphan = ledger.join(b.select("entry_id").distinct(), "entry_id", "left_anti").select(
+        "entry_id", F.lit("ledger").alias("source_table"), F.col("call_key").alias("source_id"),
+        F.lit("orphan_entry").alias("finding"))
+    return unbalanced.unionByName(missing).unionByName(orphan)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billforge.operators import audit as aud
 from billforge.operators import catalogue as cat
 from billforge.operators import entitlements as ent
 from billforge.operators import erasure as ers
@@ -27,6 +28,7 @@ from billforge.operators.common import lit_ts
 from billforge.plans.settings import CLOSE_NOW, DEFAULT_AT, inbound_secrets, signing_secret
 from billforge.session import require_utc
 from billforge.sources import Tables
+from billforge.sources import wire
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -497,3 +499,176 @@ def erasure_finality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = {"purchases": done.purchases_after, "subscriptions": done.subscriptions_after,
            "invoices": done.invoices_after}
     return ers.finality_audit(old, new)
+
+
+# ---------------------------------------------------------------- audits, loading, export
+
+def _billing(t: Tables, names) -> dict[str, DataFrame]:
+    return {n: t.table(n) for n in names}
+
+
+def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every broken value rule of the billing schema, per table, row and rule."""
+    t = _tables(spark, tables_dir)
+    return aud.audit_constraints(_billing(t, ["products", "prices", "purchases", "subscriptions", "entitlements",
+                                              "invoices"]))
+
+
+def audit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicated keys and dangling foreign keys across the billing tables."""
+    t = _tables(spark, tables_dir)
+    return aud.audit_keys(_billing(t, ["products", "prices", "purchases", "subscriptions", "entitlements",
+                                       "usage_records", "invoices", "outbox"]))
+
+
+def ingest_billing_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported snapshots typed with exact amounts; returns the quarantine."""
+    t = _tables(spark, tables_dir)
+    _, quarantine = aud.ingest_tables(_billing(t, ["products", "prices", "purchases", "entitlements",
+                                                   "subscriptions", "usage_records", "invoices"]))
+    return quarantine
+
+
+def export_wire_json(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """Entitlements, subscriptions, payouts and the catalogue as wire JSON lines."""
+    t = _tables(spark, tables_dir)
+    payouts = inv.create_payouts(req.payout_requests(t.request_log))
+    return (wire.entitlements_wire(ent.grants(t.entitlements), lit_ts(at))
+            .unionByName(wire.subscriptions_wire(t.subscriptions))
+            .unionByName(wire.payouts_wire(payouts))
+            .unionByName(wire.catalogue_wire(cat.catalogue_list(t.products, t.prices))))
+
+
+def reconcile_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbalanced entries, billing rows whose entry the ledger never posted,
+    posted entries no billing row names, and refund entries without a purchase."""
+    t = _tables(spark, tables_dir)
+    postings = jrn.charge_postings(t.purchases).select("entry_id", "direction", "asset_code", "amount").unionByName(
+        jrn.reversal_postings(t.purchases).select("entry_id", "direction", "asset_code", "amount"))
+    from billforge.operators.common import distinct_rows
+    p = distinct_rows(t.purchases, "id")
+    billing = (p.select("journal_entry_id", F.lit("purchases").alias("source_table"), F.col("id").alias("source_id"))
+               .unionByName(p.where(F.col("refund_entry_id").isNotNull()).select(
+                   F.col("refund_entry_id").alias("journal_entry_id"), F.lit("purchase_refunds").alias("source_table"),
+                   F.col("id").alias("source_id")))
+               .unionByName(t.invoices.where(F.col("journal_entry_id").isNotNull()).select(
+                   "journal_entry_id", F.lit("invoices").alias("source_table"), F.col("id").alias("source_id")))
+               .withColumnRenamed("journal_entry_id", "entry_id"))
+    ledger = (t.upstream_calls.where((F.col("service") == "ledger") & (F.col("outcome") == "posted")
+                                     & F.col("entry_id").isNotNull())
+              .select("entry_id", "call_key").dropDuplicates(["entry_id"]))
+    return jrn.reconcile_ledger(postings, billing, ledger)
+
+
+def mark_payouts_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payouts moved to paid by posted ledger calls keyed ``billing:payout:<payout id>``."""
+    t = _tables(spark, tables_dir)
+    payouts = inv.create_payouts(req.payout_requests(t.request_log)).where(F.col("outcome") == "ok")
+    paid = (t.upstream_calls.where((F.col("service") == "ledger") & (F.col("outcome") == "posted")
+                                   & F.startswith(F.col("call_key"), F.lit("billing:payout:")))
+            .select(F.regexp_extract("call_key", r"^billing:payout:(.+)$", 1).alias("payout_id"),
+                    F.col("entry_id").alias("journal_entry_id")))
+    return inv.mark_payouts_paid(payouts, paid)
+
+
+def attach_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of each subscription invoice's period stamped with that invoice."""
+    t = _tables(spark, tables_dir)
+    stored = inv.record_usage(t.usage_records).stored
+    invs = t.invoices.where(F.col("subscription_id").isNotNull()).select(
+        F.col("id").alias("_invoice"), "subscription_id", "period_start", "period_end")
+    pairs = stored.where(F.col("invoice_id").isNull()).join(invs, "subscription_id").where(
+        (F.col("occurred_at") >= F.col("period_start")) & (F.col("occurred_at") < F.col("period_end")))
+    attachments = pairs.select(F.col("_invoice").alias("invoice_id"), F.col("id").alias("usage_id"))
+    out = inv.attach_usage(stored, attachments)
+    return out.join(attachments.select(F.col("usage_id").alias("id")), "id", "left_semi").select(
+        F.col("id").alias("usage_id"), "subscription_id", "invoice_id")
+
+
+def business_counters(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """Outcome counts across the billing jobs at one instant."""
+    t = _tables(spark, tables_dir)
+    when = lit_ts(at)
+    sales = _purchase_run(spark, tables_dir).result
+    refunds = rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, t.purchases, t.upstream_calls,
+                                ledger_match=_ledger_match(spark)).result
+    parts = [
+        aud.counter_rows("purchases", sales, F.concat_ws("|", F.coalesce(F.col("sku"), F.lit("")), F.col("outcome"))),
+        aud.counter_rows("grants", ent.grants(t.entitlements), F.col("source")),
+        aud.counter_rows("revocations", refunds.where(F.col("outcome").isin("refunded", "revoked")),
+                         F.when(F.col("outcome") == "refunded", "refund").otherwise("operator")),
+        aud.counter_rows("expiries", ent.expire_entitlements(t.entitlements, when).swept, F.lit("")),
+        aud.counter_rows("checks", ent.check_ownership(t.entitlements, req.ownership_checks(t.request_log)),
+                         F.col("result")),
+        aud.counter_rows("renewals", sub.run_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls,
+                                                      when).result, F.col("outcome")),
+        aud.counter_rows("recycles", rcy.run_daily_close(t.purchases, t.invoices, t.feed_replies, t.upstream_calls,
+                                                         when).days, F.col("status")),
+        aud.counter_rows("ledger_failures", t.upstream_calls.where((F.col("service") == "ledger")
+                                                                   & (F.col("outcome") != "posted")),
+                         F.col("outcome")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_maintenance_pass(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
+    """The scheduled pass at one instant: expiry sweep, renewals, daily close
+    and relay, each on the tables as the earlier steps leave them."""
+    t = _tables(spark, tables_dir)
+    when = lit_ts(at)
+    expiry = ent.expire_entitlements(t.entitlements, when)
+    renewals = sub.run_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, when)
+    close = rcy.run_daily_close(t.purchases, t.invoices.unionByName(renewals.invoices), t.feed_replies,
+                                t.upstream_calls, when)
+    outbox = t.outbox.unionByName(expiry.events)
+    relay = evt.relay_events(outbox, t.consumers, t.upstream_calls, when)
+    rows = [
+        aud.counter_rows("expiry", expiry.swept, F.lit("expired")),
+        aud.counter_rows("renewals", renewals.result, F.col("outcome")),
+        aud.counter_rows("daily_close", close.days, F.col("status")),
+        relay.state.agg(F.count_if(F.col("delivered_at").isNotNull()).alias("delivered_pairs"),
+                        F.count_if(F.col("delivered_at").isNull()).alias("pending_pairs")).select(
+            F.lit("relay").alias("metric"), F.explode(F.array(
+                F.struct(F.lit("delivered_pairs").alias("label"), F.col("delivered_pairs").alias("count")),
+                F.struct(F.lit("pending_pairs").alias("label"), F.col("pending_pairs").alias("count")))).alias("x"))
+        .select("metric", "x.label", F.col("x.count").cast("bigint").alias("count")),
+        evt.mark_published(outbox, t.consumers, t.upstream_calls, when).where(F.col("published")).agg(
+            F.count("*").cast("bigint").alias("count")).select(
+            F.lit("relay").alias("metric"), F.lit("published_events").alias("label"), "count"),
+    ]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    halted = close.report.select(F.lit("daily_close").alias("metric"), F.lit("halted").alias("label"),
+                                 F.lit(0).cast("bigint").alias("count"), "halted")
+    out = out.where(F.col("count") > 0).unionByName(halted.where(F.col("halted")).drop("halted"))
+    return out.select(F.col("metric").alias("job"), F.col("label").alias("outcome"), "count")
+
+
+# ---------------------------------------------------------------- streams run to completion
+
+def stream_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usage stream run over the whole table; equals ``record_usage``."""
+    from billforge.streaming import jobs as streams
+    return streams.stream_usage(spark, tables_dir)
+
+
+def stream_ownership_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ownership-check stream run over the whole log; equals ``check_ownership``."""
+    from billforge.streaming import jobs as streams
+    return streams.stream_ownership_checks(spark, tables_dir)
+
+
+def stream_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expiry stream run over the whole grant table."""
+    from billforge.streaming import jobs as streams
+    return streams.stream_expiry(spark, tables_dir)
+
+
+def stream_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily basis per asset emitted as days finish in event time."""
+    from billforge.streaming import jobs as streams
+    return streams.stream_daily_close(spark, tables_dir)
