@@ -24,7 +24,7 @@ from billforge.operators import recycle as rcy
 from billforge.operators import refunds as rfd
 from billforge.operators import subscriptions as sub
 from billforge.operators import requests as req
-from billforge.operators.common import lit_ts
+from billforge.operators.common import lit_ts, materialize
 from billforge.plans.settings import CLOSE_NOW, DEFAULT_AT, inbound_secrets, signing_secret
 from billforge.session import require_utc
 from billforge.sources import Tables
@@ -422,7 +422,7 @@ def revoke_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _erasure_run(spark: SparkSession, tables_dir: str):
     t = _tables(spark, tables_dir)
-    triaged = ers.triage_inbound(req.inbound_events(t.request_log), inbound_secrets(spark))
+    triaged = materialize(ers.triage_inbound(req.inbound_events(t.request_log), inbound_secrets(spark)))
     deduped = ers.inbox_dedupe(triaged)
     todo = ers.erasures(deduped)
     payouts = inv.create_payouts(req.payout_requests(t.request_log))

@@ -16,3 +16,12 @@ def test_job_matches_reference_sql(spark, small_dir, name):
     cols, expected = duck_rows(reference_sql(name), small_dir, TABLE_NAMES)
     assert df.columns == cols
     assert rows_of(df) == expected
+
+
+@pytest.mark.parametrize("name", available())
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The same comparison on the small tables with nulls, repeated rows and repeated keys."""
+    odd = f"{data_root}/odd"
+    df = getattr(jobs, name)(spark, odd)
+    _, expected = duck_rows(reference_sql(name), odd, TABLE_NAMES)
+    assert rows_of(df) == expected
