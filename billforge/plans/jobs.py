@@ -27,7 +27,7 @@ from billforge.operators import requests as req
 from billforge.operators.common import lit_ts, materialize
 from billforge.plans.settings import CLOSE_NOW, DEFAULT_AT, inbound_secrets, signing_secret
 from billforge.session import require_utc
-from billforge.sources import Tables
+from billforge.sources import Tables, publish_outputs
 from billforge.sources import wire
 
 
@@ -672,3 +672,58 @@ def stream_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily basis per asset emitted as days finish in event time."""
     from billforge.streaming import jobs as streams
     return streams.stream_daily_close(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- writing a run's tables together
+
+def publish_purchase_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Run the sale job and write every table it changes (purchases, grants,
+    subscriptions, outbox events, claims, charge postings, per-request
+    outcomes) under one published run folder."""
+    run = _purchase_run(spark, tables_dir)
+    return publish_outputs(spark, {
+        "requests": run.result, "purchases": run.purchases, "entitlements": run.entitlements,
+        "subscriptions": run.subscriptions, "outbox": run.outbox, "idempotency_keys": run.claims,
+        "journal_postings": run.postings}, out_dir, run_id)
+
+
+def publish_refund_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Apply revoke and refund commands and write the updated grants and
+    purchases, the revoked events and the reversal postings together."""
+    t = _tables(spark, tables_dir)
+    r = rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, t.purchases, t.upstream_calls,
+                          ledger_match=_ledger_match(spark))
+    return publish_outputs(spark, {"commands": r.result, "entitlements": r.entitlements,
+                                   "purchases": r.purchases, "outbox": r.events,
+                                   "journal_postings": r.postings}, out_dir, run_id)
+
+
+def publish_renewal_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str,
+                        at: str = DEFAULT_AT) -> str:
+    """One renewal pass; writes subscriptions, new grants, invoices and postings together."""
+    t = _tables(spark, tables_dir)
+    p = sub.run_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at))
+    return publish_outputs(spark, {"renewals": p.result, "subscriptions": p.subscriptions,
+                                   "entitlements": p.grants, "invoices": p.invoices,
+                                   "journal_postings": p.postings}, out_dir, run_id)
+
+
+def publish_daily_close(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str,
+                        now: str = CLOSE_NOW) -> str:
+    """One daily close; writes closed days, transfer postings and the report together."""
+    t = _tables(spark, tables_dir)
+    c = rcy.run_daily_close(t.purchases, t.invoices, t.feed_replies, t.upstream_calls, lit_ts(now))
+    return publish_outputs(spark, {"engagement_fee_recycles": c.days, "journal_postings": c.postings,
+                                   "report": c.report}, out_dir, run_id)
+
+
+def publish_erasure_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Erase verified deletion events; writes the inbox and every erased table
+    together, so no reader sees an inbox mark without its erasure."""
+    _, _, deduped, done = _erasure_run(spark, tables_dir)
+    inbox = deduped.where(F.col("status") == "processed").select(
+        F.lit("identity.user.deleted").alias("topic"), "event_id", F.col("received_at"))
+    return publish_outputs(spark, {"inbox": inbox, "entitlements": done.entitlements_after,
+                                   "usage_records": done.usage_after, "purchases": done.purchases_after,
+                                   "invoices": done.invoices_after, "subscriptions": done.subscriptions_after,
+                                   "payouts": done.payouts}, out_dir, run_id)
