@@ -25,7 +25,7 @@ def distinct_rows(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
 
     Needed for the tables exported with retries (request log, purchases,
     entitlements, usage readings). Catalogue, feed, subscription, invoice,
-    outbox and upstream-call ids are unique by contract of the export, so the
+    outbox and upstream-call ids are unique as the export guarantees, so the
     jobs do not pay a shuffle to deduplicate them; ``audit_keys`` reports any
     breach."""
     keys = [key] if isinstance(key, str) else list(key)
