@@ -57,25 +57,27 @@ def running_total(df: DataFrame, keys: Sequence[str], ts: str, value: str,
     A plain window over ``keys`` sends a whole key to one task, which fails
     when one key holds a large share of the rows. Here the window is split by
     time bucket: each (key, bucket) sums its own rows in order, and the total
-    of all earlier buckets of the key is added as an offset. The offsets come
-    from a window over per-bucket sums, at most one row per key and bucket.
-    ``keep`` filters the rows that are returned (before the offset join).
+    of all earlier buckets of the key is added as an offset. The rows are
+    shuffled once, by (key, bucket); bucket totals come from that same
+    partitioning, and the offsets from a window over one row per key and
+    bucket. ``keep`` filters the rows that are returned.
     """
     bcol = "_bucket"
     df = df.withColumn(bcol, F.date_trunc(bucket, F.col(ts)))
-    per_bucket = df.groupBy(*keys, bcol).agg(F.sum(value).alias("_bucket_sum"))
+    within = (Window.partitionBy(*keys, bcol).orderBy(ts, *tiebreak)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy(*keys, bcol)
+    df = df.withColumn("_in_bucket", F.sum(value).over(within)).withColumn("_bucket_sum", F.sum(value).over(whole))
+    per_bucket = df.groupBy(*keys, bcol).agg(F.first("_bucket_sum").alias("_bucket_sum"))
     # With no keys this window sees one row per time bucket, never the data rows.
     before = Window.partitionBy(*keys).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         *keys, bcol, F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0)).alias("_offset"))
-    within = (Window.partitionBy(*keys, bcol).orderBy(ts, *tiebreak)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumn("_in_bucket", F.sum(value).over(within))
     if keep is not None:
         df = df.where(keep)
     return (df.join(offsets, [*keys, bcol])
             .withColumn(out, F.col("_offset") + F.col("_in_bucket"))
-            .drop(bcol, "_offset", "_in_bucket"))
+            .drop(bcol, "_offset", "_in_bucket", "_bucket_sum"))
 
 
 def latest_at_or_before(feed: DataFrame, keys: Cols, ts: str, at: Column, order: Cols) -> DataFrame:

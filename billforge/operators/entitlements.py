@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from billforge.functions.amounts import is_amount, to_amount
 from billforge.functions.text import is_well_formed_scope
-from billforge.operators.common import distinct_rows, running_total, top_k
+from billforge.operators.common import distinct_rows, materialize, running_total, top_k
 
 RENEWING_STATUSES = ("trialing", "active", "past_due")
 
@@ -89,11 +89,11 @@ def count_live_grants(entitlements: DataFrame, probes: DataFrame, bucket: str =
         F.when(uses_sku, F.col("sku")).otherwise(F.lit("")).alias("k_sku"),
         F.when(uses_scope, F.col("scope")).otherwise(F.lit("")).alias("k_scope"),
         "granted_at", "end_at")
-    starts = keyed.select("subject", "kv", "k_sku", "k_scope", F.col("granted_at").alias("t"),
-                          F.lit(1).alias("delta"), F.lit(0).alias("kind"))
-    ends = keyed.where(F.col("end_at").isNotNull()).select(
-        "subject", "kv", "k_sku", "k_scope", F.col("end_at").alias("t"),
-        F.lit(-1).alias("delta"), F.lit(0).alias("kind"))
+    edges = F.explode(F.array(F.struct(F.col("granted_at").alias("t"), F.lit(1).alias("delta")),
+                              F.struct(F.col("end_at").alias("t"), F.lit(-1).alias("delta")))).alias("e")
+    grant_events = (keyed.select("subject", "kv", "k_sku", "k_scope", edges)
+                    .where(F.col("e.t").isNotNull())
+                    .select("subject", "kv", "k_sku", "k_scope", "e.t", "e.delta", F.lit(0).alias("kind")))
 
     probe_cols = [c for c in probes.columns]
     p = probes.select(
@@ -104,7 +104,7 @@ def count_live_grants(entitlements: DataFrame, probes: DataFrame, bucket: str =
         F.coalesce(F.col("scope"), F.lit("")).alias("k_scope"),
         F.col("checked_at").alias("t"), F.lit(0).alias("delta"), F.lit(1).alias("kind"),
     )
-    events = starts.unionByName(ends, allowMissingColumns=True).unionByName(p, allowMissingColumns=True)
+    events = grant_events.unionByName(p, allowMissingColumns=True)
     keys = ["subject", "kv", "k_sku", "k_scope"]
     counted = running_total(events, keys, "t", "delta", tiebreak=["kind"], bucket=bucket,
                             out="live_grants", keep=F.col("kind") == 1)
@@ -206,15 +206,15 @@ def ownership_timeline(entitlements: DataFrame, bucket: str = "DAY") -> DataFram
     """
     keys = ["subject", "sku", "scope"]
     iv = live_intervals(entitlements).select(*keys, "id", "granted_at", "end_at")
-    deltas = (iv.select(*keys, F.col("granted_at").alias("t"), F.lit(1).alias("d"))
-              .unionByName(iv.where(F.col("end_at").isNotNull())
-                           .select(*keys, F.col("end_at").alias("t"), F.lit(-1).alias("d"))))
+    edges = F.explode(F.array(F.struct(F.col("granted_at").alias("t"), F.lit(1).alias("d")),
+                              F.struct(F.col("end_at").alias("t"), F.lit(-1).alias("d")))).alias("e")
+    deltas = iv.select(*keys, edges).where(F.col("e.t").isNotNull()).select(*keys, "e.t", "e.d")
     net = deltas.groupBy(*keys, "t").agg(F.sum("d").alias("net"))
     counted = running_total(net, keys, "t", "net", bucket=bucket, out="after")
     counted = counted.withColumn("before", F.col("after") - F.col("net"))
     flagged = counted.withColumn(
         "is_start", ((F.col("before") == 0) & (F.col("after") > 0)).cast("int"))
-    numbered = running_total(flagged, keys, "t", "is_start", bucket=bucket, out="island")
+    numbered = materialize(running_total(flagged, keys, "t", "is_start", bucket=bucket, out="island"))
     starts = numbered.where(F.col("is_start") == 1).select(*keys, "island", F.col("t").alias("owned_from"))
     ends = numbered.where((F.col("before") > 0) & (F.col("after") == 0)).select(
         *keys, "island", F.col("t").alias("owned_until"))

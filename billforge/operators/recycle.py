@@ -99,9 +99,9 @@ def current_policy(feed_replies: DataFrame, now: Column) -> DataFrame:
     """The policy in force at ``now`` (latest reply, ties by reply id), as at
     most one row with ``ok`` and ``recycle_bps``."""
     s = screen_recycle_policies(feed_replies).where(F.col("observed_at") <= now)
-    latest = first_per_key(s.withColumn("_one", F.lit(1)), ["_one"],
-                           [F.col("observed_at").desc(), F.col("reply_id").desc()])
-    return latest.select("_one", (F.col("outcome") == "ok").alias("policy_ok"), "recycle_bps")
+    latest = s.agg(F.max_by(F.struct("outcome", "recycle_bps"), F.struct("observed_at", "reply_id")).alias("p"))
+    return latest.where(F.col("p").isNotNull()).select(
+        (F.col("p.outcome") == "ok").alias("policy_ok"), F.col("p.recycle_bps").alias("recycle_bps"))
 
 
 def recycle_amount(gross: Column, refunded: Column, bps: Column) -> Column:
@@ -115,8 +115,11 @@ def close_periods(purchases: DataFrame, invoices: DataFrame, feed_replies: DataF
     no rows when the policy is not usable. Quiet days close at 0."""
     basis = period_basis(purchases, invoices)
     days = due_periods(basis, now, closed=closed, limit=limit)
-    policy = F.broadcast(current_policy(feed_replies, now).where(F.col("policy_ok")))
-    j = (days.withColumn("_one", F.lit(1)).join(policy, "_one")
+    # The policy read at ``now`` is one value for the whole backlog: a scalar
+    # subquery, null (and so no rows) when the latest reply is not usable.
+    bps = current_policy(feed_replies, now).select(
+        F.when(F.col("policy_ok"), F.col("recycle_bps"))).scalar()
+    j = (days.withColumn("recycle_bps", bps).where(F.col("recycle_bps").isNotNull())
          .join(basis, ["asset_code", "period_start"], "left"))
     gross = F.coalesce(F.col("gross_wei"), lit_amount(0))
     refunded = F.coalesce(F.col("refunded_wei"), lit_amount(0))
@@ -188,12 +191,11 @@ def run_daily_close(purchases: DataFrame, invoices: DataFrame, feed_replies: Dat
     days = s.select("asset_code", "period_start", "period_end", "gross_wei", "refunded_wei", "recycle_bps",
                     "amount_wei", F.col("outcome").alias("status"), "journal_entry_id")
     postings = transfer_postings(s.where(F.col("outcome") == "posted"))
-    policy = current_policy(feed_replies, now)
-    halted = policy.agg(F.coalesce(F.max(F.col("policy_ok").cast("int")), F.lit(0)).alias("ok"))
+    usable = current_policy(feed_replies, now).select(F.max(F.col("policy_ok").cast("int"))).scalar()
     report = s.agg(
         F.count("*").alias("resolved"), F.count_if(F.col("outcome") == "posted").alias("posted"),
         F.count_if(F.col("outcome") == "skipped").alias("skipped"),
         F.count_if(F.col("outcome").isin("deferred", "rejected")).alias("deferred"))
-    report = report.withColumn("_one", F.lit(1)).join(halted.withColumn("_one", F.lit(1)), "_one") \
-        .select("resolved", "posted", "skipped", "deferred", (F.col("ok") == 0).alias("halted"))
+    report = report.select("resolved", "posted", "skipped", "deferred",
+                           (F.coalesce(usable, F.lit(0)) == 0).alias("halted"))
     return DailyClose(days=days, postings=postings, report=report)
