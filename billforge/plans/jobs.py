@@ -727,3 +727,21 @@ def publish_erasure_run(spark: SparkSession, tables_dir: str, out_dir: str, run_
                                    "usage_records": done.usage_after, "purchases": done.purchases_after,
                                    "invoices": done.invoices_after, "subscriptions": done.subscriptions_after,
                                    "payouts": done.payouts}, out_dir, run_id)
+
+
+def stream_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase stream run over the whole log; equals ``record_purchases``."""
+    from billforge.streaming import jobs as streams
+    return streams.stream_purchases(spark, tables_dir)
+
+
+def stream_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The relay stream run over the whole outbox and attempt log."""
+    from billforge.streaming import jobs as streams
+    return streams.stream_relay(spark, tables_dir)
+
+
+def stream_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The erasure stream run over the whole log; equals ``process_erasures``."""
+    from billforge.streaming import jobs as streams
+    return streams.stream_erasure(spark, tables_dir)

@@ -28,7 +28,8 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
-def published_batches(spark: SparkSession, out_dir: str, before: int | None = None) -> list[int]:
+def published_batches(spark: SparkSession, out_dir: str, before: int | None = None,
+                      having: str | None = None) -> list[int]:
     fs, root = _hadoop_fs(spark, out_dir)
     if not fs.exists(root):
         return []
@@ -38,8 +39,9 @@ def published_batches(spark: SparkSession, out_dir: str, before: int | None = No
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
             bid = int(name.split("=", 1)[1])
-            if (before is None or bid < before) and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(f"{status.getPath().toString()}/{MARKER}")):
+            folder = status.getPath().toString()
+            if (before is None or bid < before) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{MARKER}")) \
+                    and (having is None or fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{having}"))):
                 ids.append(bid)
     return sorted(ids)
 
@@ -48,7 +50,7 @@ def read_batches(spark: SparkSession, out_dir: str, table: str, schema, before:
                  last_only: bool = False) -> DataFrame:
     """The union of ``table`` over published batches (optionally only those
     before ``before``, or only the newest one)."""
-    ids = published_batches(spark, out_dir, before)
+    ids = published_batches(spark, out_dir, before, having=table if last_only else None)
     if last_only and ids:
         ids = ids[-1:]
     paths = [f"{out_dir}/batch={i}/{table}" for i in ids]
@@ -72,3 +74,10 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+
+
+def remove_batch_table(spark: SparkSession, out_dir: str, batch_id: int, table: str) -> None:
+    """Delete one table of a batch folder written earlier in this same run."""
+    fs, path = _hadoop_fs(spark, f"{out_dir}/batch={batch_id}/{table}")
+    if fs.exists(path):
+        fs.delete(path, True)

@@ -61,3 +61,40 @@ def test_expiry_stream_equals_sweep_at_clock(spark, tiny_dir, scratch):
     batch = ent.expire_entitlements(grants, F.lit(clock).cast("timestamp")).swept.select(
         "entitlement_id", "revoked_at", "revoked_reason")
     assert rows_of(out) == rows_of(batch)
+
+
+def test_purchase_stream_equals_batch(spark, tiny_dir, scratch):
+    from billforge.operators import purchases as pur
+    log = read_table(spark, tiny_dir, "request_log")
+    flat = _split(spark, log, scratch, 4, ["received_at", "seq"])
+    out = streams.stream_purchases(spark, tiny_dir, source=flat, state_dir=os.path.join(scratch, "s"),
+                                   ledger_match="key")
+    run = pur.record_purchases(req.purchase_requests(log), *[read_table(spark, tiny_dir, n) for n in
+                                                             ("products", "prices", "feed_replies", "upstream_calls")],
+                               ledger_match="key")
+    batch = run.attempts.select("request_id", "seq", "idempotency_key", "outcome", "subject",
+                                F.col("sku_label").alias("sku"), "amount")
+    assert rows_of(out) == rows_of(batch)
+    assert out.where("outcome = 'completed'").count() > 0
+
+
+def test_erasure_stream_equals_batch(spark, tiny_dir, scratch):
+    from billforge.plans import jobs
+    log = read_table(spark, tiny_dir, "request_log")
+    flat = _split(spark, log, scratch, 3, ["received_at", "seq"])
+    out = streams.stream_erasure(spark, tiny_dir, source=flat, state_dir=os.path.join(scratch, "s"))
+    assert rows_of(out) == rows_of(jobs.process_erasures(spark, tiny_dir))
+
+
+def test_relay_stream_equals_pass_at_clock(spark, tiny_dir, scratch):
+    from billforge.operators import events as evt
+    outbox = read_table(spark, tiny_dir, "outbox")
+    calls = read_table(spark, tiny_dir, "upstream_calls")
+    fo = _split(spark, outbox, os.path.join(scratch, "o"), 2, ["occurred_at", "id"])
+    fc = _split(spark, calls, os.path.join(scratch, "c"), 3, ["attempted_at", "call_id"])
+    out = streams.stream_relay(spark, tiny_dir, outbox_source=fo, calls_source=fc,
+                               state_dir=os.path.join(scratch, "s"))
+    clock = max(outbox.agg(F.max("occurred_at")).collect()[0][0], calls.agg(F.max("attempted_at")).collect()[0][0])
+    batch = evt.relay_events(outbox, read_table(spark, tiny_dir, "consumers"), calls,
+                             F.lit(clock).cast("timestamp")).state
+    assert rows_of(out) == rows_of(batch)
