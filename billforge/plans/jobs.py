@@ -415,7 +415,8 @@ def revoke_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revoke commands applied without refunds."""
     t = _tables(spark, tables_dir)
     r = rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, None, None, refunds=False).result
-    return r.select("request_id", "seq", "entitlement_id", "outcome", "revoked_at")
+    return r.select("request_id", "seq", "entitlement_id", "outcome",
+                    F.when(F.col("outcome") != "reason_required", F.col("revoked_at")).alias("revoked_at"))
 
 
 # ---------------------------------------------------------------- inbound events and erasure

@@ -25,6 +25,8 @@ def table(spark, name: str, rows: list[dict]):
 
 
 def norm(v):
+    if hasattr(v, "asDict") and isinstance(v, tuple):
+        v = v.asDict()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(UTC).replace(tzinfo=None)
