@@ -26,18 +26,25 @@ def _json(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _metadata_object(c: Column) -> Column:
+def metadata_text(c: Column) -> Column:
+    """The stored metadata as JSON object text: ``{}`` when empty, unreadable
+    or not an object."""
     v = jsonx.parse(c)
-    return F.when(jsonx.is_object(v), v).otherwise(F.parse_json(F.lit("{}")))
+    return F.coalesce(F.when(jsonx.is_object(v), F.to_json(v)), F.lit("{}"))
+
+
+def with_field(json_object: Column, name: str, json_value: Column) -> Column:
+    """Append ``"name": <json_value>`` to JSON object text (a non-empty object)."""
+    return F.concat(F.regexp_replace(json_object, r"\}$", ""), F.lit(f',"{name}":'), json_value, F.lit("}"))
 
 
 def granted_payload() -> Column:
-    return _json(
+    base = _json(
         F.col("id").alias("entitlementId"), F.col("subject").alias("subject"),
         F.col("product_id").alias("productId"), F.col("sku").alias("sku"), F.col("scope").alias("scope"),
         F.col("source").alias("source"), F.col("quantity").alias("quantity"),
-        iso_ms(F.col("granted_at")).alias("grantedAt"), iso_ms(F.col("expires_at")).alias("expiresAt"),
-        _metadata_object(F.col("metadata")).alias("metadata"))
+        iso_ms(F.col("granted_at")).alias("grantedAt"), iso_ms(F.col("expires_at")).alias("expiresAt"))
+    return with_field(base, "metadata", metadata_text(F.col("metadata")))
 
 
 def revoked_payload() -> Column:

@@ -624,7 +624,10 @@ def run_maintenance_pass(spark: SparkSession, tables_dir: str, at: str = DEFAULT
     renewals = sub.run_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, when)
     close = rcy.run_daily_close(t.purchases, t.invoices.unionByName(renewals.invoices), t.feed_replies,
                                 t.upstream_calls, when)
-    outbox = t.outbox.unionByName(expiry.events)
+    # The relay and the publish marks both read the outbox as the expiry sweep
+    # and the renewal pass leave it: computed once for both.
+    outbox = materialize(t.outbox.unionByName(expiry.events)
+                         .unionByName(evt.granted_events(renewals.grants, actor=F.lit("system"))))
     relay = evt.relay_events(outbox, t.consumers, t.upstream_calls, when)
     rows = [
         aud.counter_rows("expiry", expiry.swept, F.lit("expired")),

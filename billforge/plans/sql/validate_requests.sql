@@ -73,7 +73,8 @@ v AS (
 SELECT request_id, seq, outcome,
   CASE WHEN NOT (raw_key IS NULL OR key = '') THEN key END AS idempotency_key,
   CASE WHEN coalesce(is_object, false) AND NOT bad_subject THEN 'user:' || coalesce(uid, caller_id) END AS subject,
-  CASE WHEN q_absent THEN CAST(1 AS DECIMAL(38,0))
+  CASE WHEN outcome IN ('bad_body', 'missing_key') THEN NULL
+       WHEN q_absent THEN CAST(1 AS DECIMAL(38,0))
        WHEN q_num_ok THEN CAST(q_num AS DECIMAL(38,0))
        WHEN q_text_ok THEN CAST(q_text AS DECIMAL(38,0)) END AS quantity,
   CASE WHEN outcome = 'ok' THEN

@@ -14,18 +14,16 @@ def to_wire(*fields: Column) -> Column:
 
 
 def entitlements_wire(grants: DataFrame, at: Column) -> DataFrame:
-    from billforge.functions import jsonx
     from billforge.operators.entitlements import live_at
-    meta = jsonx.parse(F.col("metadata"))
-    return grants.select(F.lit("entitlement").alias("kind"), "id", to_wire(
+    from billforge.operators.events import metadata_text, with_field
+    return grants.select(F.lit("entitlement").alias("kind"), "id", with_field(to_wire(
         F.col("id").alias("id"), F.col("subject").alias("subject"), F.col("product_id").alias("productId"),
         F.col("sku").alias("sku"), F.col("scope").alias("scope"), F.col("source").alias("source"),
         iso_ms(F.col("granted_at")).alias("grantedAt"), iso_ms(F.col("expires_at")).alias("expiresAt"),
         iso_ms(F.col("revoked_at")).alias("revokedAt"), F.col("revoked_reason").alias("revokedReason"),
         F.col("quantity").alias("quantity"),
-        F.when(jsonx.is_object(meta), meta).otherwise(F.parse_json(F.lit("{}"))).alias("metadata"),
         F.col("purchase_id").alias("purchaseId"), F.col("subscription_id").alias("subscriptionId"),
-        live_at(at).alias("active")).alias("json"))
+        live_at(at).alias("active")), "metadata", metadata_text(F.col("metadata"))).alias("json"))
 
 
 def subscriptions_wire(subscriptions: DataFrame) -> DataFrame:
