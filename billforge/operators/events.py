@@ -201,3 +201,16 @@ def relay_events(outbox: DataFrame, consumers: DataFrame, upstream_calls: DataFr
                   .drop("_owed"))
     signed = signed_envelopes(pending.join(undelivered, "id", "left_semi"), secret) if secret else None
     return RelayResult(state=state, outbox=new_outbox, signed=signed)
+
+
+def outbox_consistency(entitlements: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Check the outbox against the grant table: every grant has a granted
+    event and every revocation a revoked event (``missing_event``), and every
+    event's key names a stored grant (``orphan_event``; erasure leaves these
+    behind on purpose). One full outer join on (topic, key)."""
+    expected = outbox_events(entitlements).select("topic", "key").withColumn("_want", F.lit(True))
+    present = outbox.groupBy("topic", "key").agg(F.count("*").alias("events"))
+    j = expected.join(present, ["topic", "key"], "full_outer")
+    finding = F.when(F.col("events").isNull(), "missing_event").when(F.col("_want").isNull(), "orphan_event")
+    return j.select("topic", "key", finding.alias("finding"),
+                    F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")).where(F.col("finding").isNotNull())

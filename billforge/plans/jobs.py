@@ -117,6 +117,12 @@ def mark_published(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -
     return evt.mark_published(t.outbox, t.consumers, t.upstream_calls, lit_ts(at))
 
 
+def outbox_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grants and revocations without their event, and events naming no grant."""
+    t = _tables(spark, tables_dir)
+    return evt.outbox_consistency(t.entitlements, t.outbox)
+
+
 def relay_events(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
     """One relay pass: delivery state per (event, consumer) and the publish decision."""
     t = _tables(spark, tables_dir)
