@@ -154,8 +154,10 @@ def bill_usage(stored: DataFrame, subscriptions: DataFrame, until: Column, unit_
 
 def attach_usage(readings: DataFrame, attachments: DataFrame) -> DataFrame:
     """Stamp readings named in ``attachments`` (invoice_id, usage_id) with the
-    invoice; an existing invoice id is overwritten."""
-    a = attachments.select(F.col("usage_id").alias("id"), F.col("invoice_id").alias("_attach")).dropDuplicates(["id"])
+    invoice; an existing invoice id is overwritten. A reading listed for
+    several invoices takes the smallest invoice id, so reruns agree."""
+    a = (attachments.groupBy(F.col("usage_id").alias("id"))
+         .agg(F.min("invoice_id").alias("_attach")))
     return (readings.join(a, "id", "left")
             .withColumn("invoice_id", F.coalesce(F.col("_attach"), F.col("invoice_id"))).drop("_attach"))
 
@@ -205,10 +207,13 @@ def payout_history(payouts: DataFrame, k: int = 50) -> DataFrame:
 
 
 def mark_payouts_paid(payouts: DataFrame, paid: DataFrame) -> DataFrame:
-    """Apply (payout_id, journal_entry_id) confirmations: pending or approved
-    payouts become paid with their entry; other states are left alone. The
-    first confirmation per payout counts."""
-    first = paid.dropDuplicates(["payout_id"]).select("payout_id", F.col("journal_entry_id").alias("_entry"))
+    """Apply (payout_id, journal_entry_id, confirmed_at, confirmation_id)
+    confirmations: pending or approved payouts become paid with their entry;
+    other states are left alone. The first confirmation per payout, by
+    (confirmed_at, confirmation_id), counts."""
+    first = (paid.groupBy("payout_id")
+             .agg(F.min(F.struct("confirmed_at", "confirmation_id", "journal_entry_id")).alias("_first"))
+             .select("payout_id", F.col("_first.journal_entry_id").alias("_entry")))
     j = payouts.join(first, "payout_id", "left")
     moves = F.col("_entry").isNotNull() & F.col("status").isin("pending", "approved")
     return j.select(

@@ -574,19 +574,23 @@ def mark_payouts_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
     paid = (t.upstream_calls.where((F.col("service") == "ledger") & (F.col("outcome") == "posted")
                                    & F.startswith(F.col("call_key"), F.lit("billing:payout:")))
             .select(F.regexp_extract("call_key", r"^billing:payout:(.+)$", 1).alias("payout_id"),
-                    F.col("entry_id").alias("journal_entry_id")))
+                    F.col("entry_id").alias("journal_entry_id"), F.col("attempted_at").alias("confirmed_at"),
+                    F.col("call_id").alias("confirmation_id")))
     return inv.mark_payouts_paid(payouts, paid)
 
 
 def attach_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings of each subscription invoice's period stamped with that invoice."""
+    """Uninvoiced readings of each subscription invoice's period stamped with that
+    invoice; a reading in several periods goes to the earliest."""
     t = _tables(spark, tables_dir)
     stored = inv.record_usage(t.usage_records).stored
     invs = t.invoices.where(F.col("subscription_id").isNotNull()).select(
         F.col("id").alias("_invoice"), "subscription_id", "period_start", "period_end")
     pairs = stored.where(F.col("invoice_id").isNull()).join(invs, "subscription_id").where(
         (F.col("occurred_at") >= F.col("period_start")) & (F.col("occurred_at") < F.col("period_end")))
-    attachments = pairs.select(F.col("_invoice").alias("invoice_id"), F.col("id").alias("usage_id"))
+    # A reading inside several invoices' periods goes to the earliest period (then invoice id).
+    first = pairs.groupBy("id").agg(F.min(F.struct("period_start", "_invoice")).alias("w"))
+    attachments = first.select(F.col("w._invoice").alias("invoice_id"), F.col("id").alias("usage_id"))
     out = inv.attach_usage(stored, attachments)
     return out.join(attachments.select(F.col("usage_id").alias("id")), "id", "left_semi").select(
         F.col("id").alias("usage_id"), "subscription_id", "invoice_id")
