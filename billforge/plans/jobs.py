@@ -563,7 +563,7 @@ def reconcile_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
                .withColumnRenamed("journal_entry_id", "entry_id"))
     ledger = (t.upstream_calls.where((F.col("service") == "ledger") & (F.col("outcome") == "posted")
                                      & F.col("entry_id").isNotNull())
-              .select("entry_id", "call_key").dropDuplicates(["entry_id"]))
+              .groupBy("entry_id").agg(F.min_by("call_key", "call_id").alias("call_key")))
     return jrn.reconcile_ledger(postings, billing, ledger)
 
 
