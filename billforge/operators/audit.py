@@ -79,26 +79,36 @@ FOREIGN_KEYS = [("prices", "product_id", "products", "id"), ("purchases", "produ
 def audit_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicated unique keys and foreign keys that point nowhere; null keys
     are exempt. ``rows`` counts the rows carrying the value, exact repeats
-    included."""
-    frames = []
-    for table, col in UNIQUE_KEYS:
-        v = F.col(col).cast("string")
-        d = (tables[table].where(F.col(col).isNotNull()).groupBy(v.alias("value")).count()
-             .where(F.col("count") > 1)
-             .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "value",
-                     F.lit("duplicate").alias("problem"), F.col("count").cast("bigint").alias("rows")))
-        frames.append(d)
-    for table, col, ref, ref_col in FOREIGN_KEYS:
-        values = tables[table].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).count()
-        targets = tables[ref].select(F.col(ref_col).alias("value")).distinct()
-        o = values.join(targets, "value", "left_anti").select(
-            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.col("value").cast("string"),
-            F.lit("orphan").alias("problem"), F.col("count").cast("bigint").alias("rows"))
-        frames.append(o)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    included.
+
+    Each table is read once: its key and reference columns are exploded into
+    (column, value) pairs and counted in one aggregate. All dangling references
+    are then found with a single anti join against the referenced ids, tagged
+    by the table they live in.
+    """
+    pairs = None
+    for table in sorted({t for t, _ in UNIQUE_KEYS} | {t for t, *_ in FOREIGN_KEYS}):
+        uniq = [c for t, c in UNIQUE_KEYS if t == table]
+        refs = [(c, ref) for t, c, ref, _ in FOREIGN_KEYS if t == table]
+        cells = ([F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                           F.lit(None).cast("string").alias("ref")) for c in uniq]
+                 + [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                             F.lit(ref).alias("ref")) for c, ref in refs])
+        exploded = tables[table].select(F.lit(table).alias("table_name"), F.explode(F.array(*cells)).alias("cell"))
+        exploded = exploded.select("table_name", "cell.*").where(F.col("value").isNotNull())
+        pairs = exploded if pairs is None else pairs.unionByName(exploded)
+    counted = pairs.groupBy("table_name", "column_name", "value", "ref").agg(F.count("*").alias("rows"))
+    targets = None
+    for ref in sorted({r for _, _, r, _ in FOREIGN_KEYS}):
+        ids = tables[ref].select(F.lit(ref).alias("ref"), F.col("id").cast("string").alias("value"))
+        targets = ids if targets is None else targets.unionByName(ids)
+    found = targets.distinct().withColumn("_found", F.lit(True))
+    # One consumer of the counts: unique-key rows find no target (their ref is null).
+    flagged = counted.join(found, ["ref", "value"], "left")
+    problem = (F.when(F.col("ref").isNull() & (F.col("rows") > 1), F.lit("duplicate"))
+               .when(F.col("ref").isNotNull() & F.col("_found").isNull(), F.lit("orphan")))
+    return (flagged.withColumn("problem", problem).where(F.col("problem").isNotNull())
+            .select("table_name", "column_name", "value", "problem", F.col("rows").cast("bigint")))
 
 
 def counter_rows(metric: str, df: DataFrame, label: Column) -> DataFrame:
@@ -132,12 +142,14 @@ def _amount_ok(table: str, col: str) -> Column:
 def ingest_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Type the exported tables: amounts become decimal(38,0); a row with a
     malformed amount goes to the quarantine (table_name, row_id, reason naming
-    the first bad column) and is left out. Exact repeated rows load once."""
+    the first bad column) and is left out. Exact repeated rows load once (only
+    the tables exported with retries can hold them; the others are unique by id)."""
     typed: dict[str, DataFrame] = {}
     quarantine = None
     for name, df in tables.items():
         key = df.columns[0]
-        df = df.dropDuplicates()
+        if name in REPEATING:
+            df = df.dropDuplicates()
         cols = AMOUNT_COLUMNS.get(name, [])
         if not cols:
             typed[name] = df

@@ -431,7 +431,7 @@ def _erasure_run(spark: SparkSession, tables_dir: str):
     t = _tables(spark, tables_dir)
     triaged = materialize(ers.triage_inbound(req.inbound_events(t.request_log), inbound_secrets(spark)))
     deduped = ers.inbox_dedupe(triaged)
-    todo = ers.erasures(deduped)
+    todo = materialize(ers.erasures(deduped))
     payouts = inv.create_payouts(req.payout_requests(t.request_log))
     done = ers.erase(todo, t.entitlements, t.usage_records, t.purchases, t.invoices, t.subscriptions, payouts)
     return t, triaged, deduped, done
