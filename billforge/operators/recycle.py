@@ -27,21 +27,28 @@ BPS_DENOMINATOR = 10_000
 
 def period_basis(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     """Gross and refunded amounts per asset and half-open UTC day."""
+    return basis_with_counts(purchases, invoices).drop("gross_rows")
+
+
+def basis_with_counts(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
+    """``period_basis`` plus ``gross_rows``, the number of sales and journalled
+    invoices counted on the day (zero on a day with refunds only)."""
     p = distinct_rows(purchases, "id").where(is_amount(F.col("amount")))
     amount = to_amount(F.col("amount"))
     gross = p.select("asset_code", utc_day(F.col("created_at")).alias("period_start"),
-                     amount.alias("gross"), F.lit(0).cast(MONEY).alias("refunded"))
+                     amount.alias("gross"), F.lit(0).cast(MONEY).alias("refunded"), F.lit(1).alias("g"))
     refunds = p.where(F.col("refunded_at").isNotNull()).select(
         "asset_code", utc_day(F.col("refunded_at")).alias("period_start"),
-        F.lit(0).cast(MONEY).alias("gross"), amount.alias("refunded"))
+        F.lit(0).cast(MONEY).alias("gross"), amount.alias("refunded"), F.lit(0).alias("g"))
     inv = invoice_totals(invoices.where(F.col("subscription_id").isNotNull()
                                         & F.col("journal_entry_id").isNotNull()))
     inv = inv.where(F.col("outcome") == "ok").select(
         "asset_code", utc_day(F.col("created_at")).alias("period_start"),
-        F.col("total").alias("gross"), F.lit(0).cast(MONEY).alias("refunded"))
+        F.col("total").alias("gross"), F.lit(0).cast(MONEY).alias("refunded"), F.lit(1).alias("g"))
     return (gross.unionByName(refunds).unionByName(inv)
             .groupBy("asset_code", "period_start")
-            .agg(F.sum("gross").cast(MONEY).alias("gross_wei"), F.sum("refunded").cast(MONEY).alias("refunded_wei")))
+            .agg(F.sum("gross").cast(MONEY).alias("gross_wei"), F.sum("refunded").cast(MONEY).alias("refunded_wei"),
+                 F.sum("g").alias("gross_rows")))
 
 
 def due_periods(basis: DataFrame, now: Column, assets: list[str] | None = None,
@@ -54,11 +61,12 @@ def due_periods(basis: DataFrame, now: Column, assets: list[str] | None = None,
     else from yesterday, through yesterday. Today is never due.
     """
     spark = basis.sparkSession
-    first = basis.where(F.col("gross_wei").isNotNull()).groupBy("asset_code").agg(
-        F.min("period_start").alias("first_day"))
+    counted = basis.where(F.col("gross_rows") > 0) if "gross_rows" in basis.columns else basis
+    first = counted.groupBy("asset_code").agg(F.min("period_start").alias("first_day"))
+    seen = basis.select("asset_code").distinct()
     if assets is None:
         names = spark.createDataFrame([(a,) for a in extra_assets], "asset_code string")
-        universe = first.select("asset_code").unionByName(names).distinct()
+        universe = seen.unionByName(names).distinct()
     else:
         universe = spark.createDataFrame([(a,) for a in assets], "asset_code string")
     yesterday = F.date_sub(F.to_date(utc_day(now)), 1).cast("timestamp")
@@ -113,7 +121,7 @@ def close_periods(purchases: DataFrame, invoices: DataFrame, feed_replies: DataF
                   closed: DataFrame | None = None, limit: int | None = None) -> DataFrame:
     """One pending recycle row per due day at the policy rate read at ``now``;
     no rows when the policy is not usable. Quiet days close at 0."""
-    basis = period_basis(purchases, invoices)
+    basis = basis_with_counts(purchases, invoices)
     days = due_periods(basis, now, closed=closed, limit=limit)
     # The policy read at ``now`` is one value for the whole backlog: a scalar
     # subquery, null (and so no rows) when the latest reply is not usable.

@@ -257,7 +257,7 @@ def period_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def due_periods(spark: SparkSession, tables_dir: str, now: str = CLOSE_NOW, limit: int | None = None) -> DataFrame:
     """Fully elapsed UTC days not yet closed, per asset."""
     t = _tables(spark, tables_dir)
-    return rcy.due_periods(rcy.period_basis(t.purchases, t.invoices), lit_ts(now), limit=limit)
+    return rcy.due_periods(rcy.basis_with_counts(t.purchases, t.invoices), lit_ts(now), limit=limit)
 
 
 def screen_recycle_policies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -349,12 +349,12 @@ per AS (
   FROM lines GROUP BY id
 ),
 rows AS (
-  SELECT asset_code, date_trunc('day', created_at) AS d, CAST(amount AS DECIMAL(38,0)) AS g, 0 AS r FROM p
+  SELECT asset_code, date_trunc('day', created_at) AS d, CAST(amount AS DECIMAL(38,0)) AS g, 0 AS r, true AS g_row FROM p
   UNION ALL
-  SELECT asset_code, date_trunc('day', refunded_at), 0, CAST(amount AS DECIMAL(38,0)) FROM p
+  SELECT asset_code, date_trunc('day', refunded_at), 0, CAST(amount AS DECIMAL(38,0)), false FROM p
   WHERE refunded_at IS NOT NULL
   UNION ALL
-  SELECT i.asset_code, date_trunc('day', i.created_at), coalesce(per.total, 0), 0
+  SELECT i.asset_code, date_trunc('day', i.created_at), coalesce(per.total, 0), 0, true
   FROM invoices i LEFT JOIN per USING (id)
   WHERE i.subscription_id IS NOT NULL AND i.journal_entry_id IS NOT NULL AND NOT coalesce(per.bad, false)
 ),
@@ -362,8 +362,8 @@ basis AS (
   SELECT asset_code, d AS period_start, CAST(sum(g) AS DECIMAL(38,0)) AS gross_wei, CAST(sum(r) AS DECIMAL(38,0)) AS refunded_wei
   FROM rows GROUP BY asset_code, d
 ),
-firsts AS (SELECT asset_code, min(period_start) AS first_day FROM basis GROUP BY asset_code),
-assets AS (SELECT asset_code FROM firsts UNION SELECT 'EMBER'),
+firsts AS (SELECT asset_code, min(d) AS first_day FROM rows WHERE g_row GROUP BY asset_code),
+assets AS (SELECT asset_code FROM basis UNION SELECT 'EMBER'),
 bounds AS (
   SELECT a.asset_code, coalesce(f.first_day, date_trunc('day', TIMESTAMPTZ '2026-07-01 00:00:00+00') - INTERVAL 1 DAY) AS first_day,
          date_trunc('day', TIMESTAMPTZ '2026-07-01 00:00:00+00') - INTERVAL 1 DAY AS last_day

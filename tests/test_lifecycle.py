@@ -152,3 +152,15 @@ def test_erasure_counts_and_rerun(spark):
                       done.subscriptions_after)
     c2 = ers.erasure_counts(base, again).collect()[0]
     assert (c2.entitlements, c2.usage_records, c2.purchases, c2.subscriptions) == (0, 0, 0, 0)
+
+
+def test_due_days_start_at_first_sale_not_first_refund(spark):
+    purchases = table(spark, "purchases", [
+        _purchase(id="a", asset_code="GEM", created_at=ts("2026-08-05T10:00:00"),
+                  refunded_at=ts("2026-08-01T10:00:00"), status="refunded")])
+    basis = rcy.basis_with_counts(purchases, table(spark, "invoices", []))
+    days = rcy.due_periods(basis, lit_ts("2026-08-08T00:00:00"))
+    gem = sorted(r.period_start.day for r in days.where("asset_code = 'GEM'").collect())
+    assert gem == [5, 6, 7]
+    ember = sorted(r.period_start.day for r in days.where("asset_code = 'EMBER'").collect())
+    assert ember == [7]
