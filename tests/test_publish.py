@@ -27,3 +27,18 @@ def test_daily_close_run_is_published(spark, tiny_dir, scratch):
     days = read_published(spark, scratch, "engagement_fee_recycles")
     assert days.count() > 0
     assert read_published(spark, scratch, "report").count() == 1
+
+
+def test_erasure_run_publishes_inbox_with_erased_tables(spark, tiny_dir, scratch):
+    from pyspark.sql import functions as F
+    from billforge.sources import read_table
+    jobs.publish_erasure_run(spark, tiny_dir, scratch, "e1")
+    inbox = read_published(spark, scratch, "inbox")
+    report = jobs.process_erasures(spark, tiny_dir)
+    assert inbox.count() == report.where("status = 'processed'").count()
+    before = read_table(spark, tiny_dir, "entitlements").dropDuplicates(["id"]).count()
+    after = read_published(spark, scratch, "entitlements").count()
+    assert before - after == report.agg(F.sum("entitlements_deleted")).collect()[0][0]
+    total = F.sum(F.col("amount").cast("decimal(38,0)"))
+    original = read_table(spark, tiny_dir, "purchases").dropDuplicates(["id"]).agg(total).collect()[0][0]
+    assert read_published(spark, scratch, "purchases").agg(total).collect()[0][0] == original
