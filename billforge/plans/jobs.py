@@ -759,3 +759,51 @@ def stream_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The erasure stream run over the whole log; equals ``process_erasures``."""
     from billforge.streaming import jobs as streams
     return streams.stream_erasure(spark, tables_dir)
+
+
+def publish_usage(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Store meter readings once per key; writes stored and quarantined readings together."""
+    r = inv.record_usage(_tables(spark, tables_dir).usage_records)
+    return publish_outputs(spark, {"usage_records": r.stored, "usage_quarantine": r.quarantined}, out_dir, run_id)
+
+
+def publish_invoices(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Write invoice headers with totals computed from their lines, and the lines
+    with their amounts, together."""
+    from billforge.functions.amounts import times, to_amount
+    t = _tables(spark, tables_dir).invoices
+    headers = inv.invoice_totals(t).drop("lines")
+    lines = t.select(F.col("id").alias("invoice_id"), F.explode("lines").alias("l")).select(
+        F.col("l.id").alias("id"), "invoice_id", F.col("l.description").alias("description"),
+        to_amount(F.col("l.quantity")).alias("quantity"), to_amount(F.col("l.unit_amount")).alias("unit_amount"),
+        times(to_amount(F.col("l.quantity")), to_amount(F.col("l.unit_amount"))).alias("amount"))
+    return publish_outputs(spark, {"invoices": headers, "invoice_lines": lines}, out_dir, run_id)
+
+
+def publish_ingest(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Write every typed billing table and the quarantine of malformed amounts together."""
+    t = _tables(spark, tables_dir)
+    typed, quarantine = aud.ingest_tables(_billing(t, ["products", "prices", "purchases", "entitlements",
+                                                       "subscriptions", "usage_records", "invoices"]))
+    return publish_outputs(spark, {**typed, "quarantine": quarantine}, out_dir, run_id)
+
+
+def publish_wire_export(spark: SparkSession, tables_dir: str, out_dir: str, at: str = DEFAULT_AT) -> None:
+    """Write the wire JSON lines, one text folder per record kind."""
+    wire.write_json_lines(export_wire_json(spark, tables_dir, at), out_dir)
+
+
+def publish_expiry(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, at: str = DEFAULT_AT) -> str:
+    """The expiry sweep; writes the updated grants and their revoked events together."""
+    e = ent.expire_entitlements(_tables(spark, tables_dir).entitlements, lit_ts(at))
+    return publish_outputs(spark, {"expired": e.swept, "entitlements": e.entitlements, "outbox": e.events},
+                           out_dir, run_id)
+
+
+def publish_relay(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, at: str = DEFAULT_AT) -> str:
+    """One relay pass; writes delivery state, the outbox with publish marks and
+    the signed bodies still owed, together."""
+    t = _tables(spark, tables_dir)
+    r = evt.relay_events(t.outbox, t.consumers, t.upstream_calls, lit_ts(at), secret=signing_secret(spark))
+    return publish_outputs(spark, {"outbox_deliveries": r.state, "outbox": r.outbox, "signed": r.signed},
+                           out_dir, run_id)

@@ -42,3 +42,27 @@ def test_erasure_run_publishes_inbox_with_erased_tables(spark, tiny_dir, scratch
     total = F.sum(F.col("amount").cast("decimal(38,0)"))
     original = read_table(spark, tiny_dir, "purchases").dropDuplicates(["id"]).agg(total).collect()[0][0]
     assert read_published(spark, scratch, "purchases").agg(total).collect()[0][0] == original
+
+
+def test_other_runs_publish(spark, tiny_dir, scratch):
+    import os
+    from pyspark.sql import functions as F
+    jobs.publish_usage(spark, tiny_dir, os.path.join(scratch, "u"), "1")
+    assert read_published(spark, os.path.join(scratch, "u"), "usage_records").count() > 0
+    jobs.publish_invoices(spark, tiny_dir, os.path.join(scratch, "i"), "1")
+    heads = read_published(spark, os.path.join(scratch, "i"), "invoices")
+    lines = read_published(spark, os.path.join(scratch, "i"), "invoice_lines")
+    ok = heads.where("outcome = 'ok'").agg(F.sum("total")).collect()[0][0]
+    by_lines = (lines.join(heads.where("outcome = 'ok'").select(F.col("id").alias("invoice_id")), "invoice_id")
+                .agg(F.sum("amount")).collect()[0][0])
+    assert ok == by_lines
+    jobs.publish_ingest(spark, tiny_dir, os.path.join(scratch, "g"), "1")
+    assert read_published(spark, os.path.join(scratch, "g"), "prices").schema["unit_amount"].dataType.simpleString() \
+        == "decimal(38,0)"
+    jobs.publish_expiry(spark, tiny_dir, os.path.join(scratch, "x"), "1")
+    expired = read_published(spark, os.path.join(scratch, "x"), "expired").count()
+    assert read_published(spark, os.path.join(scratch, "x"), "outbox").count() == expired
+    jobs.publish_relay(spark, tiny_dir, os.path.join(scratch, "r"), "1")
+    assert read_published(spark, os.path.join(scratch, "r"), "outbox").count() > 0
+    jobs.publish_wire_export(spark, tiny_dir, os.path.join(scratch, "w"))
+    assert spark.read.text(os.path.join(scratch, "w", "kind=entitlement")).count() > 0
