@@ -9,21 +9,29 @@ gets it at most once from each block, so frequent text makes no task larger.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from billforge.llm.arrays import U64
+from billforge.session import checkpoint_dir
 
 BLOCK_BYTES = 8 << 20
 SENT = "bucket int, block int, once binary, many binary"
 ANSWERED = "block int, kind int, hashes binary"
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Use the shared folder that the session names; only a local session without one gets a folder of its own."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        local = spark.sparkContext.master.split("[")[0] == "local"
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark, tempfile.mkdtemp(prefix="billforge-") if local and not spark.conf.get("spark.checkpoint.dir", None) else None))
+
+
 def column(name: str):
     """A column by its exact name, dots included."""
     return F.col("`" + name.replace("`", "``") + "`")
