@@ -27,7 +27,7 @@ from billforge.llm import arrays, blocks
 
 VOCABULARY = "word_bpe_49k.json"
 END = "\uffff"  # stands for the end-of-word suffix as one symbol
-MOST_CACHED = 250_000  # words a process keeps; when full it starts anew
+MOST_CACHED = 500_000  # words a process keeps; when full it starts anew
 SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
 
@@ -38,12 +38,20 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
-def late_letters() -> regex.Pattern:
-    """Letters and numbers younger than Unicode 3.2, which libraries may class differently."""
+@lru_cache(maxsize=1)
+def _late_letters() -> np.ndarray:
     known = unicodedata.ucd_3_2_0.category
-    late = [c for c in regex.findall(r"[\p{L}\p{N}\p{Cn}\p{M}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))) if known(c) == "Cn"]
-    breaks = [0, *(i for i in range(1, len(late)) if ord(late[i]) != ord(late[i - 1]) + 1), len(late)]
-    return regex.compile("[" + "".join(f"{late[a]}-{late[b - 1]}" for a, b in zip(breaks, breaks[1:])) + "]")
+    young = "".join(c for c in map(chr, [*range(0xD800), *range(0xE000, 0x110000)]) if known(c) == "Cn")
+    table = np.zeros(0x110000, bool)
+    table[np.frombuffer("".join(regex.findall(r"[\p{L}\p{N}\p{M}\p{Cn}]+", young)).encode("utf-32-le"), np.uint32)] = True
+    return table
+
+
+def has_late_letters(text: str) -> bool:
+    """Whether a text has letters or numbers younger than Unicode 3.2, which libraries may class differently."""
+    if text.isascii() or (codes := np.frombuffer(text.encode("utf-32-le"), np.uint32)).max() < 0x200:
+        return False
+    return bool(_late_letters()[codes].any())
 
 
 class Encoder:
@@ -73,7 +81,7 @@ class Encoder:
             self.sizes[i] = len(symbols.rstrip(END))
             self.automaton.add_word(symbols, i)
         self.automaton.make_automaton()
-        self.library, self.late = tokenizers.Tokenizer.from_file(path), late_letters()
+        self.library = tokenizers.Tokenizer.from_file(path)
         self.from_symbol = {s: i for i, s in enumerate(byte_symbols())}
         self.bytes = str.maketrans({chr(i): s for i, s in enumerate(byte_symbols())})
         self.checked: dict[tuple[int, int], bool] = {}
@@ -124,7 +132,7 @@ class Encoder:
         for i, part in enumerate(self.specials.split(text) if self.specials else [text]):
             if i % 2:
                 yield self.special[part]
-            elif not part.isascii() and self.late.search(part):
+            elif has_late_letters(part):
                 for word, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part)):
                     yield bytes(map(self.from_symbol.__getitem__, word)).decode()
             elif part:

@@ -10,57 +10,41 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billforge.llm import arrays, blocks
-from billforge.llm.bpe import MOST_CACHED, SPACE
+from billforge.llm.bpe import byte_symbols, has_late_letters
 
 VOCABULARY = "byte_bpe_50k.json"
 SEPARATOR = 2
 CAPACITY = 1024
 GROUP_DOCS = 4096  # documents packed together
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How byte-level vocabularies of this kind split a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Pieces(dict):
-    """Ids, as bytes, of each stretch of text that the vocabulary's split pattern yields."""
+class Encoder:
+    """Ids of the tokenizers library. Texts without special tokens and young letters take a faster library."""
 
     def __init__(self, path: str):
-        super().__init__()
         self.library = tokenizers.Tokenizer.from_file(path)
-        self.split = regex.compile(PATTERN.replace(r"[^\s", "[^" + SPACE).replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]")).findall
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        to_byte = {s: i for i, s in enumerate(byte_symbols())}
+        ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in self.library.get_vocab(with_added_tokens=False).items()}
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, piece: str) -> bytes:
-        found = self[piece] = np.array(self.library.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if any(map(text.__contains__, self.special)) or not text.isascii() and self.late.search(text):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= MOST_CACHED:
-            self.clear()
-        return b"".join(map(self.__getitem__, self.split(text)))
-
-    @property
-    def late(self) -> regex.Pattern:
-        return _late()
+    def encode(self, text: str) -> np.ndarray:
+        plain = not any(map(text.__contains__, self.special)) and not has_late_letters(text)
+        return np.array(self.fast.encode_ordinary(text) if plain else self.library.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 @lru_cache(maxsize=1)
-def _late() -> regex.Pattern:
-    from billforge.llm.bpe import late_letters
-
-    return late_letters()
-
-
-@lru_cache(maxsize=1)
-def pieces(path: str) -> Pieces:
-    return Pieces(path)
+def encoder(path: str) -> Encoder:
+    return Encoder(path)
 
 
 def cut_to_pieces(docs: DataFrame, capacity: int = CAPACITY, path: str | None = None, text: str = "text", with_tokens: bool = False) -> DataFrame:
@@ -81,12 +65,12 @@ def cut_to_pieces(docs: DataFrame, capacity: int = CAPACITY, path: str | None =
     last = np.array([SEPARATOR], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pieces(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+        known = encoder(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         for batch in batches:
             for part in arrays.slices(batch.column("text")):
                 at, rows, data = [], [], part.data.tobytes()
                 for i, (a, b) in enumerate(zip(part.offsets[:-1], part.offsets[1:]), part.first):
-                    ids = known.encode(data[a:b].decode("utf-8", "replace")) + last
+                    ids = known.encode(data[a:b].decode("utf-8", "replace")).tobytes() + last
                     size = len(ids) // 4
                     edges = [0, *range((size - 1) % capacity + 1, size + 1, capacity)]
                     for k, (x, y) in enumerate(zip(edges, edges[1:])):
@@ -126,36 +110,35 @@ class Bins:
 
     def search(self) -> None:
         least = -(-int(self.lengths.sum()) // self.capacity)
-        stuck: set[int] = set()
+        stuck = np.zeros(len(self.fill), bool)
         while np.count_nonzero(self.fill) > least:
-            underfull = [b for b in np.flatnonzero((self.fill > 0) & (self.fill < self.capacity)).tolist() if b not in stuck]
-            if not underfull:
+            fills = np.where(stuck | (self.fill == 0), self.capacity, self.fill)
+            source = int(fills.argmin())
+            if fills[source] == self.capacity:
                 break
-            source = min(underfull, key=self.fill.__getitem__)
             while self.fill[source] and self._improve(source):
-                stuck.clear()
-            if self.fill[source]:
-                stuck.add(source)
+                stuck[:] = False
+            stuck[source] = self.fill[source] > 0
 
     def _improve(self, source: int) -> bool:
         """Make the move from ``source`` that fills another bin most; false if there is none."""
         own = np.flatnonzero(self.bin == source)
         room = self.capacity - self.fill
-        if room.sum() - room[source] < self.lengths[own].min(initial=self.capacity) and not (room > 0).any():
-            return False
-        targets = np.flatnonzero((room > 0) & (self.fill >= self.fill[source]) & (np.arange(len(room)) != source))
-        if not len(targets):
+        able = (room > 0) & (self.fill >= self.fill[source])
+        able[source] = False
+        others, targets = np.flatnonzero(able[self.bin]), np.flatnonzero(able)
+        if not len(others):
             return False
-        others = np.flatnonzero(np.isin(self.bin, targets))
+        shorter, space = self.lengths[others], room[self.bin[others]]
         given = [(i,) for i in own.tolist()] + [(a, b) for k, a in enumerate(own.tolist()) for b in own[k + 1:].tolist()]
         best, move = 0, None
         for items in given:
             size = int(self.lengths[list(items)].sum())
-            if len(items) == 1 and best < size <= room[targets].max():
+            if len(items) == 1 and best < size <= space.max():
                 fits = targets[room[targets] >= size]
                 best, move = size, (items, None, fits[room[fits].argmin()])
-            gain = size - self.lengths[others]
-            gain[gain > room[self.bin[others]]] = 0
+            gain = size - shorter
+            gain[gain > space] = 0
             if gain.max(initial=0) > best:
                 other = others[gain.argmax()]
                 best, move = int(gain.max()), (items, other, self.bin[other])
