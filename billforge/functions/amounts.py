@@ -56,8 +56,14 @@ def floordiv(n: Column, d: Column) -> Column:
     """Exact floor of ``n / d`` for integers, as Python's ``//``."""
     n = n.cast(MONEY)
     d = d.cast(MONEY)
-    r = F.pmod(n, d)
-    return F.try_divide(F.try_subtract(n, r), d).cast(MONEY)
+    half = lit_amount(10 ** 19)
+
+    def narrow(a: Column, b: Column) -> Column:  # quotients of up to 32 digits
+        return F.try_divide(F.try_subtract(a, F.pmod(a, b)), b).cast(MONEY)
+
+    high, low = narrow(n, half), F.pmod(n, half)
+    rest = plus(times(F.pmod(high, d), half), low)
+    return F.when(F.abs(d) < lit_amount(10 ** 12), plus(times(narrow(high, d), half), narrow(rest, d))).otherwise(narrow(n, d))
 
 
 def pow10(k: int) -> Column:

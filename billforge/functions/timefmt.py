@@ -31,7 +31,7 @@ def parse_iso_instant(text: Column) -> Column:
     pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
     return F.when(
         F.coalesce(text.rlike(pattern), F.lit(False)),
-        F.to_timestamp(F.regexp_replace(text, "Z$", "")),
+        F.try_to_timestamp(F.regexp_replace(text, "Z$", "")),
     )
 
 

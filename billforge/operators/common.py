@@ -104,20 +104,12 @@ def global_rank(df: DataFrame, order: Sequence[str], ts: str, out: str = "rank",
     return counted.drop("_one").withColumn(out, F.col(out).cast("bigint"))
 
 
-_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows;
-    beyond that the join stays a shuffle join. The check reads at most
-    ``max_rows + 1`` rows and is remembered per session for the same plan, so
-    a dimension used by several joins or jobs is counted once."""
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
+    """Broadcast ``df`` if the optimizer puts its size at ``max_bytes`` or less;
+    beyond that the join stays a shuffle join. The estimate comes from the
+    present files, runs no job and is made anew for every plan."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def stable_id(*parts: Column | str, namespace: str = "") -> Column:

@@ -104,7 +104,7 @@ def usage_rollup(stored: DataFrame) -> DataFrame:
     """Stored readings summed per subscription, subject, meter and UTC day of
     occurrence (late arrivals count on their occurrence day)."""
     return (stored.groupBy("subscription_id", "subject", "meter", utc_day(F.col("occurred_at")).alias("day"))
-            .agg(F.count("*").alias("readings"), F.sum("quantity").cast(MONEY).alias("quantity"),
+            .agg(F.count("*").alias("readings"), F.try_sum("quantity").cast(MONEY).alias("quantity"),
                  F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at")))
 
 
@@ -125,13 +125,13 @@ def bill_usage(stored: DataFrame, subscriptions: DataFrame, until: Column, unit_
            .join(subs, "subscription_id"))
     inv_id = stable_id(F.col("subscription_id"), until.cast("string"), namespace="usage-invoice")
     per_meter = due.groupBy("subscription_id", "sub_subject", "meter").agg(
-        F.sum("quantity").cast(MONEY).alias("quantity"), F.count("*").alias("readings"),
+        F.try_sum("quantity").cast(MONEY).alias("quantity"), F.count("*").alias("readings"),
         F.min("occurred_at").alias("first_at"))
     unit = F.lit(str(unit_amount)).cast(MONEY)
     per_meter = per_meter.withColumn("amount", times(F.col("quantity"), unit))
     summary = per_meter.groupBy("subscription_id", F.col("sub_subject").alias("subject")).agg(
         F.count("*").cast("int").alias("meters"), F.sum("readings").cast("bigint").alias("readings"),
-        F.sum("amount").cast(MONEY).alias("total"), F.min("first_at").alias("period_start"),
+        F.try_sum("amount").cast(MONEY).alias("total"), F.min("first_at").alias("period_start"),
         F.sort_array(F.collect_list(F.struct("meter", "quantity"))).alias("_lines"))
     summary = summary.withColumn("period_end", until.cast("timestamp")).withColumn("invoice_id", inv_id)
     invoices = summary.select(

@@ -47,7 +47,7 @@ def basis_with_counts(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
         F.col("total").alias("gross"), F.lit(0).cast(MONEY).alias("refunded"), F.lit(1).alias("g"))
     return (gross.unionByName(refunds).unionByName(inv)
             .groupBy("asset_code", "period_start")
-            .agg(F.sum("gross").cast(MONEY).alias("gross_wei"), F.sum("refunded").cast(MONEY).alias("refunded_wei"),
+            .agg(F.try_sum("gross").cast(MONEY).alias("gross_wei"), F.try_sum("refunded").cast(MONEY).alias("refunded_wei"),
                  F.sum("g").alias("gross_rows")))
 
 

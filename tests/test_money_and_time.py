@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from billforge.functions.amounts import floordiv, is_amount, to_amount
-from billforge.functions.timefmt import add_interval, iso_ms, parse_iso_ms
+from billforge.functions.timefmt import parse_iso_instant, add_interval, iso_ms, parse_iso_ms
 from billforge.operators.pricing import convert_cents
 from billforge.operators.purchases import sparks_for_display
 from tests.helpers import ts
@@ -22,9 +22,15 @@ def test_floordiv_matches_python(spark):
     assert got == [n // d for n, d in pairs]
 
 
-def test_floordiv_beyond_32_digit_quotients_is_null_never_wrong(spark):
-    df = spark.createDataFrame([(str(10**37), "3")], "n string, d string")
-    assert df.select(floordiv(to_amount(F.col("n")), to_amount(F.col("d"))).alias("q")).collect()[0].q is None
+def test_floordiv_is_exact_up_to_38_digits(spark):
+    pairs = [(10**37, 3), (10**38 - 1, 1), (10**38 - 1, 999_999_999_999), (10**38 - 1, 10**12), (10**38 - 1, 7 * 10**30)]
+    df = spark.createDataFrame([(str(n), str(d)) for n, d in pairs], "n string, d string")
+    assert [int(r.q) for r in df.select(floordiv(to_amount(F.col("n")), to_amount(F.col("d"))).alias("q")).collect()] == [n // d for n, d in pairs]
+
+
+def test_impossible_date_is_null(spark):
+    df = spark.createDataFrame([("2026-02-30T00:00:00Z",), ("2026-02-28T00:00:00Z",)], "t string")
+    assert [r.t is None for r in df.select(parse_iso_instant(F.col("t")).alias("t")).collect()] == [True, False]
 
 
 def test_amount_shapes(spark):
