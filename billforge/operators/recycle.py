@@ -23,6 +23,7 @@ from billforge.operators.invoicing import invoice_totals
 
 BPS_CEILING = 2500
 BPS_DENOMINATOR = 10_000
+UNSETTLED = ("deferred", "rejected")
 
 
 def period_basis(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -192,9 +193,15 @@ class DailyClose:
 def run_daily_close(purchases: DataFrame, invoices: DataFrame, feed_replies: DataFrame,
                     upstream_calls: DataFrame, now: Column, closed: DataFrame | None = None) -> DailyClose:
     """One pass of the daily close at ``now``: close due days at the current
-    policy and settle each against the ledger."""
+    policy and settle each against the ledger.
+
+    ``closed`` holds the days of earlier passes. They keep their amounts; those
+    the ledger has not taken yet are settled again, whatever the policy."""
     from billforge.operators.journal import transfer_postings
     c = close_periods(purchases, invoices, feed_replies, now, closed=closed)
+    if closed is not None:
+        c = c.unionByName(closed.where(F.col("status").isin(*UNSETTLED)).withColumn("status", F.lit("pending"))
+                          .select(*c.columns))
     s = settle_recycles(c, upstream_calls, now)
     days = s.select("asset_code", "period_start", "period_end", "gross_wei", "refunded_wei", "recycle_bps",
                     "amount_wei", F.col("outcome").alias("status"), "journal_entry_id")

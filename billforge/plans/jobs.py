@@ -27,7 +27,7 @@ from billforge.operators import requests as req
 from billforge.operators.common import lit_ts, materialize
 from billforge.plans.settings import CLOSE_NOW, DEFAULT_AT, inbound_secrets, signing_secret
 from billforge.session import require_utc
-from billforge.sources import Tables, publish_outputs
+from billforge.sources import Tables, publish_outputs, read_published
 from billforge.sources import wire
 
 
@@ -228,8 +228,8 @@ def grant_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reap_idempotency_keys(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT,
                           ttl_days: int = 30) -> DataFrame:
-    """Claims of the purchase run older than the TTL without a resource: reaped and kept counts."""
-    claims = _purchase_run(spark, tables_dir).claims
+    """Keys claimed by purchase attempts: those older than the TTL without a sale are reaped, the rest kept."""
+    claims = pur.claimed_keys(_purchase_run(spark, tables_dir).attempts)
     r = pur.reap_idempotency_keys(claims, lit_ts(at), ttl_days)
     return r.count
 
@@ -714,20 +714,27 @@ def publish_refund_run(spark: SparkSession, tables_dir: str, out_dir: str, run_i
 
 def publish_renewal_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str,
                         at: str = DEFAULT_AT) -> str:
-    """One renewal pass; writes subscriptions, new grants, invoices and postings together."""
+    """One renewal pass; writes subscriptions, new grants with their
+    events, invoices and postings together."""
     t = _tables(spark, tables_dir)
     p = sub.run_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at))
     return publish_outputs(spark, {"renewals": p.result, "subscriptions": p.subscriptions,
                                    "entitlements": p.grants, "invoices": p.invoices,
+                                   "outbox": evt.granted_events(p.grants, actor=F.lit("system")),
                                    "journal_postings": p.postings}, out_dir, run_id)
 
 
 def publish_daily_close(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str,
                         now: str = CLOSE_NOW) -> str:
-    """One daily close; writes closed days, transfer postings and the report together."""
-    t = _tables(spark, tables_dir)
-    c = rcy.run_daily_close(t.purchases, t.invoices, t.feed_replies, t.upstream_calls, lit_ts(now))
-    return publish_outputs(spark, {"engagement_fee_recycles": c.days, "journal_postings": c.postings,
+    """One daily close; writes all days closed so far, this run's transfer
+    postings and its report together. Days of earlier runs are never restated;
+    those still waiting for the ledger are settled again."""
+    t = _tables(spark, tables_dir)
+    earlier = read_published(spark, out_dir, "engagement_fee_recycles", besides=run_id)
+    c = rcy.run_daily_close(t.purchases, t.invoices, t.feed_replies, t.upstream_calls, lit_ts(now),
+                            closed=earlier)
+    days = c.days if earlier is None else c.days.unionByName(earlier.where(~F.col("status").isin(*rcy.UNSETTLED)))
+    return publish_outputs(spark, {"engagement_fee_recycles": days, "journal_postings": c.postings,
                                    "report": c.report}, out_dir, run_id)
 
 
@@ -740,7 +747,7 @@ def publish_erasure_run(spark: SparkSession, tables_dir: str, out_dir: str, run_
     return publish_outputs(spark, {"inbox": inbox, "entitlements": done.entitlements_after,
                                    "usage_records": done.usage_after, "purchases": done.purchases_after,
                                    "invoices": done.invoices_after, "subscriptions": done.subscriptions_after,
-                                   "payouts": done.payouts}, out_dir, run_id)
+                                   "payouts": done.payouts_after}, out_dir, run_id)
 
 
 def stream_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:

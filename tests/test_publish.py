@@ -29,6 +29,16 @@ def test_daily_close_run_is_published(spark, tiny_dir, scratch):
     assert read_published(spark, scratch, "report").count() == 1
 
 
+def test_later_close_keeps_the_days_closed_before(spark, tiny_dir, scratch):
+    jobs.publish_daily_close(spark, tiny_dir, scratch, "c1", now="2026-06-10T00:00:00Z")
+    amounts = ["asset_code", "period_start", "gross_wei", "refunded_wei", "recycle_bps", "amount_wei"]
+    first = {tuple(r) for r in read_published(spark, scratch, "engagement_fee_recycles").select(amounts).collect()}
+    for _ in range(2):  # the second time as a rerun of the same run
+        jobs.publish_daily_close(spark, tiny_dir, scratch, "c2", now="2026-06-20T00:00:00Z")
+        days = [tuple(r) for r in read_published(spark, scratch, "engagement_fee_recycles").select(amounts).collect()]
+        assert first < set(days) and len({d[:2] for d in days}) == len(days)
+
+
 def test_erasure_run_publishes_inbox_with_erased_tables(spark, tiny_dir, scratch):
     from pyspark.sql import functions as F
     from billforge.sources import read_table
@@ -36,6 +46,8 @@ def test_erasure_run_publishes_inbox_with_erased_tables(spark, tiny_dir, scratch
     inbox = read_published(spark, scratch, "inbox")
     report = jobs.process_erasures(spark, tiny_dir)
     assert inbox.count() == report.where("status = 'processed'").count()
+    requested = jobs.create_payouts(spark, tiny_dir).where("outcome = 'ok'").count()
+    assert read_published(spark, scratch, "payouts").count() == requested
     before = read_table(spark, tiny_dir, "entitlements").dropDuplicates(["id"]).count()
     after = read_published(spark, scratch, "entitlements").count()
     assert before - after == report.agg(F.sum("entitlements_deleted")).collect()[0][0]

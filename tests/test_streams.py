@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from billforge.operators import entitlements as ent
 from billforge.operators import invoicing as inv
 from billforge.operators import requests as req
 from billforge.sources import read_table
+from billforge.sources.schemas import RAW_SCHEMAS
 from billforge.streaming import jobs as streams
 from tests.helpers import rows_of
 
@@ -98,3 +101,76 @@ def test_relay_stream_equals_pass_at_clock(spark, tiny_dir, scratch):
     batch = evt.relay_events(outbox, read_table(spark, tiny_dir, "consumers"), calls,
                              F.lit(clock).cast("timestamp")).state
     assert rows_of(out) == rows_of(batch)
+
+
+def _arrive(flat, source, files):
+    """Copy files of ``flat`` into the streamed folder under new names, with their times of arrival."""
+    os.makedirs(source, exist_ok=True)
+    for name, arrival in files:
+        target = os.path.join(source, f"{arrival:03d}.parquet")
+        shutil.copy(os.path.join(flat, f"{name:03d}.parquet"), target)
+        os.utime(target, (1_700_000_000 + arrival * 60, 1_700_000_000 + arrival * 60))
+
+
+def test_purchase_stream_sells_once_across_restarts(spark, tiny_dir, scratch):
+    log = read_table(spark, tiny_dir, "request_log")
+    flat = _split(spark, log, os.path.join(scratch, "parts"), 2, ["received_at", "seq"])
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+
+    def run(folder, where):
+        return streams.stream_purchases(spark, tiny_dir, source=folder, state_dir=where, ledger_match="key")
+
+    whole = rows_of(run(flat, os.path.join(scratch, "whole")))
+    _arrive(flat, source, [(0, 0)])
+    run(source, state)
+    _arrive(flat, source, [(1, 1), (0, 2)])
+    assert rows_of(run(source, state)) == whole
+    assert rows_of(run(source, state)) == whole
+
+
+def test_erasure_stream_keeps_results_across_restarts(spark, tiny_dir, scratch):
+    from billforge.plans import jobs
+    log = read_table(spark, tiny_dir, "request_log")
+    flat = _split(spark, log, os.path.join(scratch, "parts"), 2, ["received_at", "seq"])
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    _arrive(flat, source, [(0, 0)])
+    streams.stream_erasure(spark, tiny_dir, source=source, state_dir=state)
+    _arrive(flat, source, [(1, 1), (0, 2)])
+    whole = rows_of(jobs.process_erasures(spark, tiny_dir))
+    assert rows_of(streams.stream_erasure(spark, tiny_dir, source=source, state_dir=state)) == whole
+    assert rows_of(streams.stream_erasure(spark, tiny_dir, source=source, state_dir=state)) == whole
+
+
+def _write(spark, table, folder, number, rows):
+    schema = spark.createDataFrame([], RAW_SCHEMAS[table]).schema
+    part = os.path.join(folder, "..", f"{table}-{number}")
+    os.makedirs(folder, exist_ok=True)
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).coalesce(1).write.parquet(part)
+    file = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+    target = os.path.join(folder, f"{number:03d}.parquet")
+    shutil.copy(os.path.join(part, file), target)
+    os.utime(target, (1_700_000_000 + number * 60, 1_700_000_000 + number * 60))
+
+
+def test_daily_close_stream_emits_each_finished_day_once(spark, scratch):
+    sales, invoices, state = (os.path.join(scratch, n) for n in ("sales", "invoices", "state"))
+
+    def sale(day, **more):
+        return {"id": f"s{day}", "asset_code": "EMBER", "amount": "100", "created_at": datetime(2026, 1, day, 12)} | more
+
+    def run():
+        out = streams.stream_daily_close(spark, scratch, source=sales, invoice_source=invoices, state_dir=state)
+        return sorted((r.period_start.day, int(r.gross_wei), int(r.refunded_wei)) for r in out.collect())
+
+    # The first sale is refunded in March: that must not close January early.
+    _write(spark, "purchases", sales, 0, [sale(1, refunded_at=datetime(2026, 3, 1))])
+    for day in (2, 3, 4):
+        _write(spark, "purchases", sales, day - 1, [sale(day), sale(day)])
+    _write(spark, "invoices", invoices, 0, [{
+        "id": "i1", "subscription_id": "u1", "journal_entry_id": "j1", "asset_code": "EMBER", "status": "paid",
+        "created_at": datetime(2026, 1, 2, 9), "lines": [(1, "seat", "2", "25")]}])
+    assert run() == [(1, 100, 0)]  # invoices have only reached the second day
+    _write(spark, "invoices", invoices, 9, [{"id": "i2", "asset_code": "EMBER", "created_at": datetime(2026, 1, 9)}])
+    _write(spark, "purchases", sales, 9, [sale(2), sale(5)])
+    assert run() == [(1, 100, 0), (2, 150, 0), (3, 100, 0), (4, 100, 0)]
+    assert run() == [(1, 100, 0), (2, 150, 0), (3, 100, 0), (4, 100, 0)]
