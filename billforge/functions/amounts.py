@@ -52,18 +52,34 @@ def minus(a: Column, b: Column) -> Column:
     return F.try_subtract(a.cast(MONEY), b.cast(MONEY)).cast(MONEY)
 
 
+def _short_floordiv(n: Column, d: Column) -> Column:
+    """``n // d`` for quotients of up to 32 digits, the most that Spark's division keeps."""
+    return F.try_divide(F.try_subtract(n, F.pmod(n, d)), d).cast(MONEY)
+
+
 def floordiv(n: Column, d: Column) -> Column:
     """Exact floor of ``n / d`` for integers, as Python's ``//``."""
     n = n.cast(MONEY)
     d = d.cast(MONEY)
     half = lit_amount(10 ** 19)
-
-    def narrow(a: Column, b: Column) -> Column:  # quotients of up to 32 digits
-        return F.try_divide(F.try_subtract(a, F.pmod(a, b)), b).cast(MONEY)
-
-    high, low = narrow(n, half), F.pmod(n, half)
+    high, low = _short_floordiv(n, half), F.pmod(n, half)
     rest = plus(times(F.pmod(high, d), half), low)
-    return F.when(F.abs(d) < lit_amount(10 ** 12), plus(times(narrow(high, d), half), narrow(rest, d))).otherwise(narrow(n, d))
+    return F.when(F.abs(d) < lit_amount(10 ** 12), plus(times(_short_floordiv(high, d), half), _short_floordiv(rest, d))).otherwise(_short_floordiv(n, d))
+
+
+def scaled_floordiv(n: Column, d: Column, half_digits: int) -> Column:
+    """Exact floor of ``n * 10^(2 * half_digits) / d`` for ``n >= 0`` and ``d > 0``;
+    null when it needs more than 38 digits.
+
+    The product itself may be longer than 38 digits: as in division by hand,
+    the zeros are brought down in two halves, each appended to the remainder
+    so far. Where ``d`` is too long for that, the product must fit."""
+    n, d, half = n.cast(MONEY), d.cast(MONEY), pow10(half_digits)
+    first = times(F.pmod(n, d), half)
+    second = times(F.pmod(first, d), half)
+    upper = plus(times(_short_floordiv(n, d), half), _short_floordiv(first, d))
+    by_hand = plus(times(upper, half), _short_floordiv(second, d))
+    return F.when(d < pow10(38 - half_digits), by_hand).otherwise(floordiv(times(n, pow10(2 * half_digits)), d))
 
 
 def pow10(k: int) -> Column:

@@ -66,7 +66,19 @@ def is_whole_number(v: Column) -> Column:
     return F.coalesce(is_number(v) & (d == F.floor(d)) & ~F.isnan(d), F.lit(False))
 
 
+# Pieces of JSON text: a string, a number, or what stands between them.
+_PIECES = r'("(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+)'
+
+
 def canonical(v: Column) -> Column:
     """Canonical text of a JSON value: keys sorted at every depth, array order
-    kept, no white space. Equal JSON values give equal text."""
-    return F.to_json(v)
+    kept, no white space, and numbers without exponent or closing zeros
+    (``2``, ``2.0`` and ``2e0`` are one value). Equal JSON values give equal text."""
+    text = F.to_json(v)
+
+    def plain(piece: Column) -> Column:
+        number = F.when(piece.rlike("^-?[0-9].*[.eE]"), piece.try_cast("decimal(38,12)").cast("string"))
+        return F.coalesce(F.regexp_replace(number, r"\.?0+$", ""), piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), F.lit(1))
+    return F.when(text.rlike("[0-9][.eE]"), F.array_join(F.transform(pieces, plain), "")).otherwise(text)

@@ -7,7 +7,6 @@
 - ``top_k``: the first ``k`` rows per group, with the same partial limit.
 - ``running_total``: an inclusive running sum per key that never holds a whole
   key in one task (see its docstring).
-- ``latest_at_or_before``: the feed row in force at an instant.
 """
 
 from __future__ import annotations
@@ -80,11 +79,6 @@ def running_total(df: DataFrame, keys: Sequence[str], ts: str, value: str,
             .drop(bcol, "_offset", "_in_bucket", "_bucket_sum"))
 
 
-def latest_at_or_before(feed: DataFrame, keys: Cols, ts: str, at: Column, order: Cols) -> DataFrame:
-    """Per key, the feed row with the greatest ``order`` among rows with ``ts <= at``."""
-    return first_per_key(feed.where(F.col(ts) <= at), keys, order)
-
-
 def lit_ts(value) -> Column:
     """A timestamp literal from a datetime or ISO text (read as UTC)."""
     if isinstance(value, Column):
@@ -123,51 +117,6 @@ def stable_id(*parts: Column | str, namespace: str = "") -> Column:
                        F.concat(F.lit("8"), F.substring(h, 18, 3)), F.substring(h, 21, 12))
 
 
-
-def asof_latest(left: DataFrame, feed: DataFrame, keys: Sequence[str], left_ts: str, feed_ts: str,
-                feed_order: Sequence[str], value: Column, out: str = "asof", bucket: str = "DAY") -> DataFrame:
-    """Attach to each ``left`` row the ``value`` (a struct over feed columns) of
-    the latest ``feed`` row with the same ``keys`` and ``feed_ts <= left_ts``;
-    ties on the instant go to the greatest ``feed_order``. Null when none.
-
-    Left and feed rows are sorted together per (key, time bucket), keeping the
-    last feed value seen. What was in force when a bucket began comes from a
-    small calendar built from the feed alone: one row per key and bucket
-    between its first and last feed bucket, plus the key's last value for
-    later buckets. A key holding a huge share of the left rows is spread over
-    its buckets, the left side is read once, and no left-feed pairs form.
-    """
-    bcol, kind, val = "_asof_bucket", "_asof_kind", "_asof_val"
-    fo = [f"_asof_o{i}" for i in range(len(feed_order))]
-    unit = {"DAY": "1 day", "HOUR": "1 hour"}[bucket]
-    vtype = feed.select(value.alias(val)).schema[0].dataType
-    lrows = left.withColumns({"_asof_t": F.col(left_ts), kind: F.lit(1), val: F.lit(None).cast(vtype)})
-    frows = feed.select(*keys, F.col(feed_ts).alias("_asof_t"),
-                        *[F.col(c).alias(a) for c, a in zip(feed_order, fo)],
-                        F.lit(0).alias(kind), value.alias(val))
-    both = (lrows.unionByName(frows, allowMissingColumns=True)
-            .withColumn(bcol, F.date_trunc(bucket, "_asof_t")))
-    within = (Window.partitionBy(*keys, bcol).orderBy("_asof_t", kind, *fo)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    lonly = (both.withColumn("_asof_within", F.last(val, ignorenulls=True).over(within))
-             .where(F.col(kind) == 1).drop(kind, val, "_asof_t", *fo))
-
-    fb = (frows.withColumn(bcol, F.date_trunc(bucket, "_asof_t"))
-          .groupBy(*keys, bcol).agg(F.max_by(val, F.struct("_asof_t", *fo)).alias("_asof_bl")))
-    span = fb.groupBy(*keys).agg(F.min(bcol).alias("_first"), F.max(bcol).alias("_last"),
-                                 F.max_by("_asof_bl", bcol).alias("_asof_final"))
-    calendar = span.select(*keys, F.explode(F.sequence("_first", "_last", F.expr(f"interval {unit}")))
-                           .alias(bcol))
-    dense = calendar.join(fb, [*keys, bcol], "left")
-    earlier = Window.partitionBy(*keys).orderBy(bcol).rowsBetween(Window.unboundedPreceding, -1)
-    dense = dense.select(*keys, bcol, F.last("_asof_bl", ignorenulls=True).over(earlier).alias("_asof_prev"))
-    tail = span.select(*keys, "_last", "_asof_final")
-    joined = lonly.join(dense, [*keys, bcol], "left").join(tail, list(keys), "left")
-    carried = F.coalesce(F.col("_asof_prev"), F.when(F.col(bcol) > F.col("_last"), F.col("_asof_final")))
-    return (joined.withColumn(out, F.coalesce(F.col("_asof_within"), carried))
-            .drop(bcol, "_asof_within", "_asof_prev", "_last", "_asof_final"))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several consumers.
 

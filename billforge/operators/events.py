@@ -174,6 +174,15 @@ def mark_published(outbox: DataFrame, consumers: DataFrame, upstream_calls: Data
         F.when(F.col("outstanding") == 0, at).cast("timestamp").alias("published_at"))
 
 
+def pair_state(pairs: DataFrame, folded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The delivery state of each (event, consumer) pair, and whether each event is delivered to all."""
+    state = pairs.join(folded, ["event_id", "consumer_id"], "left").select(
+        "event_id", "consumer_id", F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
+        "delivered_at", "last_error")
+    done = state.groupBy("event_id").agg(F.bool_and(F.col("delivered_at").isNotNull()).alias("event_published"))
+    return state.join(done, "event_id"), done
+
+
 @dataclass
 class RelayResult:
     state: DataFrame      # one row per (event, consumer) pair
@@ -185,12 +194,7 @@ def relay_events(outbox: DataFrame, consumers: DataFrame, upstream_calls: DataFr
                  secret: str | None = None) -> RelayResult:
     """One relay pass at ``at``: per-pair delivery state and publish decisions."""
     pairs = event_consumer_pairs(outbox, consumers, at).select("event_id", "consumer_id")
-    folded = delivery_state(upstream_calls, at)
-    state = pairs.join(folded, ["event_id", "consumer_id"], "left").select(
-        "event_id", "consumer_id", F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
-        "delivered_at", "last_error")
-    done = state.groupBy("event_id").agg(F.bool_and(F.col("delivered_at").isNotNull()).alias("event_published"))
-    state = state.join(done, "event_id")
+    state, done = pair_state(pairs, delivery_state(upstream_calls, at))
     pending = _pending_events(outbox, at)
     undelivered = state.where(F.col("delivered_at").isNull()).select(F.col("event_id").alias("id")).distinct()
     unpublished = done.where(~F.col("event_published")).select(F.col("event_id").alias("id"))

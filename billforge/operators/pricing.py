@@ -9,12 +9,12 @@ sale, and an older usable one is never used instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billforge.functions import jsonx
-from billforge.functions.amounts import WIDE_AMOUNT_PATTERN, floordiv, pow10, times, to_amount
-from billforge.operators.common import asof_latest, broadcast_if_small, distinct_rows
+from billforge.functions.amounts import WIDE_AMOUNT_PATTERN, scaled_floordiv, times, to_amount
+from billforge.operators.common import broadcast_if_small
 
 RATE_SCALE = "1000000"
 CONVERSION_EXPONENT = 22   # 10^18 smallest units per coin, 10^2 cents per USD, 10^6 rate scale
@@ -50,7 +50,36 @@ def screen_rates(feed_replies: DataFrame) -> DataFrame:
 
 def convert_cents(price_amount: Column, usd_scaled: Column) -> Column:
     """floor(price_amount * 10^22 / usd_scaled), exactly; null when out of range."""
-    return floordiv(times(price_amount, pow10(CONVERSION_EXPONENT)), usd_scaled)
+    return scaled_floordiv(price_amount, usd_scaled, CONVERSION_EXPONENT // 2)
+
+
+def rates_in_force(rates: DataFrame) -> DataFrame:
+    """Screened rate replies as the spans [_from, _to) in which each is the latest.
+
+    A span has one row for every ``_day`` that it touches, so requests find it
+    by an equality on the day. The last span never ends; it is listed under its
+    own day, which stands for all later ones."""
+    order = Window.partitionBy("asset_code").orderBy("observed_at", "reply_id")
+    spans = (rates.where(F.col("observed_at").isNotNull()).withColumn("_to", F.lead("observed_at").over(order))
+             .where(F.col("_to").isNull() | (F.col("observed_at") < F.col("_to"))))
+    days = F.sequence(F.date_trunc("DAY", "observed_at"), F.date_trunc("DAY", F.coalesce("_to", "observed_at")),
+                      F.expr("interval 1 day"))
+    return spans.select(F.explode(days).alias("_day"), F.col("observed_at").alias("_from"), "_to",
+                        F.struct("reply_id", "outcome", "usd_scaled").alias("_rate"))
+
+
+def with_rate_in_force(rows: DataFrame, rates: DataFrame, at: str) -> DataFrame:
+    """``rows`` with ``_rate``, the latest screened reply at or before the instant
+    in column ``at`` (null when there is none).
+
+    The feed is small and fixed, so its spans are broadcast and the rows stay
+    where they are."""
+    spans = rates_in_force(rates)
+    day = F.least(F.date_trunc("DAY", at), spans.agg(F.max("_day")).scalar())
+    matches = ((F.col("_row_day") == F.col("_day")) & (F.col(at) >= F.col("_from"))
+               & (F.col("_to").isNull() | (F.col(at) < F.col("_to"))))
+    return rows.withColumn("_row_day", day).join(broadcast_if_small(spans), matches, "left").drop(
+        "_row_day", "_day", "_from", "_to")
 
 
 def settle_amounts(valid: DataFrame, prices: DataFrame, feed_replies: DataFrame,
@@ -65,11 +94,7 @@ def settle_amounts(valid: DataFrame, prices: DataFrame, feed_replies: DataFrame,
     pr = prices.select(F.col("id").alias("_pid"), F.col("unit_amount").alias("_unit"))
     rates = screen_rates(feed_replies).where(F.col("asset_code") == charge_asset)
     priced = valid.join(broadcast_if_small(pr), valid.price_id == F.col("_pid"), "left")
-    with_rate = asof_latest(
-        priced.withColumn("_asset", F.lit(charge_asset)),
-        rates.withColumnRenamed("asset_code", "_asset"),
-        ["_asset"], "received_at", "observed_at", ["reply_id"],
-        F.struct("reply_id", "outcome", "usd_scaled"), out="_rate")
+    with_rate = with_rate_in_force(priced, rates, "received_at")
     unit = to_amount(F.col("_unit"))
     price_amount = times(unit, F.col("quantity"))
     usable = F.col("_rate.outcome") == "ok"

@@ -14,7 +14,8 @@ from billforge.operators import requests as req
 from billforge.sources import read_table
 from billforge.sources.schemas import RAW_SCHEMAS
 from billforge.streaming import jobs as streams
-from tests.helpers import rows_of
+from billforge.streaming.batches import read_batches
+from tests.helpers import rows_of, table, ts
 
 
 def _split(spark, df, folder, parts, order):
@@ -103,6 +104,38 @@ def test_relay_stream_equals_pass_at_clock(spark, tiny_dir, scratch):
     assert rows_of(out) == rows_of(batch)
 
 
+def test_relay_stream_signs_and_publishes_across_restarts(spark, scratch):
+    """Two events for one consumer, made up for the test; the second process delivers the first event."""
+    tables = os.path.join(scratch, "tables")
+    table(spark, "consumers", [{"id": "c1", "topic": "t", "url": "u", "active": True, "created_at": ts("2026-01-01")}]
+          ).write.parquet(f"{tables}/consumers.parquet")
+    event = {"topic": "t", "key": "k", "producer": "billing", "version": 1, "payload": "{}"}
+    sources = {"outbox_source": os.path.join(scratch, "o"), "calls_source": os.path.join(scratch, "c")}
+    table(spark, "outbox", [{**event, "id": i, "occurred_at": ts(f"2026-01-0{d}")} for i, d in (("e1", 2), ("e2", 3))]
+          ).coalesce(1).write.parquet(sources["outbox_source"])
+    call = {"service": "webhook", "call_key": "e1", "target": "c1"}
+    table(spark, "upstream_calls", [{**call, "call_id": "1", "attempted_at": ts("2026-01-04"), "outcome": "failed",
+                                     "error": "timeout"}]).coalesce(1).write.parquet(sources["calls_source"])
+    state = os.path.join(scratch, "state")
+
+    def run():
+        found = streams.stream_relay(spark, tables, state_dir=state, **sources)
+        return {r.event_id: (r.attempts, r.last_error, r.event_published) for r in found.collect()}
+
+    def stored(name, last_only):
+        schema = {"signed": "event_id string, body string, signature string",
+                  "published": "event_id string, published_at timestamp"}[name]
+        return sorted(r.event_id for r in read_batches(spark, state, name, schema, last_only=last_only).collect())
+
+    assert run() == {"e1": (0, "timeout", False), "e2": (0, None, False)}
+    assert stored("signed", True) == ["e1", "e2"] and stored("published", False) == []
+    table(spark, "upstream_calls", [{**call, "call_id": "2", "attempted_at": ts("2026-01-05"), "outcome": "delivered"}]
+          ).coalesce(1).write.mode("append").parquet(sources["calls_source"])
+    for _ in range(2):  # the second time nothing is new
+        assert run() == {"e1": (1, None, True), "e2": (0, None, False)}
+        assert stored("signed", True) == ["e2"] and stored("published", False) == ["e1"]
+
+
 def _arrive(flat, source, files):
     """Copy files of ``flat`` into the streamed folder under new names, with their times of arrival."""
     os.makedirs(source, exist_ok=True)
