@@ -355,7 +355,7 @@ def run_renewals(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) ->
 def catch_up_renewals(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT) -> DataFrame:
     """Renewal passes repeated at one instant until none renews."""
     t = _tables(spark, tables_dir)
-    return sub.catch_up_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at))
+    return sub.catch_up_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at)).result
 
 
 # ---------------------------------------------------------------- usage, invoices, payouts
@@ -713,17 +713,69 @@ def publish_refund_run(spark: SparkSession, tables_dir: str, out_dir: str, run_i
 
 
 def publish_renewal_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str,
-                        at: str = DEFAULT_AT) -> str:
-    """One renewal pass; writes subscriptions, new grants with their
-    events, invoices and postings together."""
+                        at: str = DEFAULT_AT, catch_up: bool = False) -> str:
+    """One renewal pass, or with ``catch_up`` as many as it takes until none
+    renews; writes subscriptions, new grants with their events, invoices and
+    postings together."""
     t = _tables(spark, tables_dir)
-    p = sub.run_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at))
+    renew = sub.catch_up_renewals if catch_up else sub.run_renewals
+    p = renew(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at))
     return publish_outputs(spark, {"renewals": p.result, "subscriptions": p.subscriptions,
                                    "entitlements": p.grants, "invoices": p.invoices,
                                    "outbox": evt.granted_events(p.grants, actor=F.lit("system")),
                                    "journal_postings": p.postings}, out_dir, run_id)
 
 
+def publish_renewal_worklist(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str,
+                             at: str = DEFAULT_AT) -> str:
+    """Write the due subscriptions with what to do about each."""
+    return publish_outputs(spark, {"renewal_worklist": triage_renewals(spark, tables_dir, at)}, out_dir, run_id)
+
+
+def publish_cancellations(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Apply logged cancellations; writes the whole subscription table and what changed together."""
+    cancelled = cancel_subscriptions(spark, tables_dir)
+    after = sub.updated_subscriptions(_tables(spark, tables_dir).subscriptions, cancelled)
+    return publish_outputs(spark, {"subscriptions": after, "cancellations": cancelled}, out_dir, run_id)
+
+
+def publish_catalogue(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Merge the product and price feed into the catalogue published last in
+    ``out_dir``; writes the merged tables and the outcome of each feed row together."""
+    t = _tables(spark, tables_dir)
+    c = cat.load_catalogue(t.products, t.prices, read_published(spark, out_dir, "products", besides=run_id),
+                           read_published(spark, out_dir, "prices", besides=run_id))
+    return publish_outputs(spark, {"products": c.products, "prices": c.prices, "outcomes": c.outcomes}, out_dir, run_id)
+
+
+def publish_redenomination(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Retire prices in the old asset; writes the whole price table and the added prices together."""
+    r = cat.redenominate_prices(_tables(spark, tables_dir).prices)
+    return publish_outputs(spark, {"prices": r.prices, "added": r.added}, out_dir, run_id)
+
+
+def publish_price_backfill(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Write the purchase table with the price columns of old rows filled in."""
+    b = cat.backfill_purchase_prices(_tables(spark, tables_dir).purchases)
+    return publish_outputs(spark, {"purchases": b.purchases}, out_dir, run_id)
+
+
+def publish_usage_billing(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str,
+                          until: str = DEFAULT_AT, unit_amount: int = 1) -> str:
+    """Bill unbilled readings; writes the new invoices and all readings with their invoice together."""
+    t = _tables(spark, tables_dir)
+    b = inv.bill_usage(inv.record_usage(t.usage_records).stored, t.subscriptions, lit_ts(until), unit_amount)
+    return publish_outputs(spark, {"invoices": b.invoices, "usage_records": b.stamped, "summary": b.summary},
+                           out_dir, run_id)
+
+
+def publish_payouts(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Write the pending payouts and the refused requests together."""
+    p = inv.create_payouts(req.payout_requests(_tables(spark, tables_dir).request_log))
+    ok = F.col("outcome") == "ok"
+    return publish_outputs(spark, {"payouts": p.where(ok), "refused": p.where(~ok)}, out_dir, run_id)
+
+
 def publish_daily_close(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str,
                         now: str = CLOSE_NOW) -> str:
     """One daily close; writes all days closed so far, this run's transfer

@@ -78,3 +78,39 @@ def test_other_runs_publish(spark, tiny_dir, scratch):
     assert read_published(spark, os.path.join(scratch, "r"), "outbox").count() > 0
     jobs.publish_wire_export(spark, tiny_dir, os.path.join(scratch, "w"))
     assert spark.read.text(os.path.join(scratch, "w", "kind=entitlement")).count() > 0
+
+
+def test_finished_work_is_published(spark, tiny_dir, scratch):
+    from pyspark.sql import functions as F
+    from billforge.sources import read_table
+
+    def published(job, table, **options):
+        job(spark, tiny_dir, f"{scratch}/{job.__name__}", "1", **options)
+        return read_published(spark, f"{scratch}/{job.__name__}", table)
+
+    subscriptions = read_table(spark, tiny_dir, "subscriptions")
+    after = published(jobs.publish_cancellations, "subscriptions")
+    changed = jobs.cancel_subscriptions(spark, tiny_dir)
+    assert after.columns == subscriptions.columns and after.count() == subscriptions.count()
+    fields = ["status", "cancel_at", "cancelled_at"]
+    touched = after.join(changed.select(F.col("subscription_id").alias("id")), "id", "left_semi").select("id", *fields)
+    assert touched.exceptAll(changed.select("subscription_id", *fields)).isEmpty() and touched.count() == changed.count() > 0
+    untouched = after.join(changed, F.col("id") == F.col("subscription_id"), "left_anti")
+    assert untouched.exceptAll(subscriptions).isEmpty()
+
+    readings = published(jobs.publish_usage_billing, "usage_records")
+    invoices = read_published(spark, f"{scratch}/publish_usage_billing", "invoices")
+    billed = readings.join(invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi").count()
+    assert billed == jobs.bill_usage(spark, tiny_dir).agg(F.sum("readings")).first()[0] > 0
+
+    prices = published(jobs.publish_catalogue, "prices")
+    jobs.publish_catalogue(spark, tiny_dir, f"{scratch}/publish_catalogue", "2")  # the same feed adds nothing
+    assert read_published(spark, f"{scratch}/publish_catalogue", "prices").count() == prices.count() > 0
+
+    assert published(jobs.publish_redenomination, "prices").where("asset_code = 'SHARD' and status = 'active'").isEmpty()
+    assert published(jobs.publish_price_backfill, "purchases").where("price_asset_code is null").isEmpty()
+    assert published(jobs.publish_payouts, "payouts").where("status <> 'pending'").isEmpty()
+    assert published(jobs.publish_renewal_worklist, "renewal_worklist").count() == jobs.triage_renewals(spark, tiny_dir).count()
+    renewals = published(jobs.publish_renewal_run, "renewals", catch_up=True).agg(F.sum("renewals")).first()[0]
+    for table in ("entitlements", "invoices", "outbox"):
+        assert read_published(spark, f"{scratch}/publish_renewal_run", table).count() == renewals > 0
