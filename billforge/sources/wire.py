@@ -23,6 +23,7 @@ def entitlements_wire(grants: DataFrame, at: Column) -> DataFrame:
         iso_ms(F.col("revoked_at")).alias("revokedAt"), F.col("revoked_reason").alias("revokedReason"),
         F.col("quantity").alias("quantity"),
         F.col("purchase_id").alias("purchaseId"), F.col("subscription_id").alias("subscriptionId"),
+        F.col("journal_entry_id").alias("journalEntryId"),
         live_at(at).alias("active")), "metadata", metadata_text(F.col("metadata"))).alias("json"))
 
 
@@ -34,6 +35,7 @@ def subscriptions_wire(subscriptions: DataFrame) -> DataFrame:
         iso_ms(F.col("current_period_start")).alias("currentPeriodStart"),
         iso_ms(F.col("current_period_end")).alias("currentPeriodEnd"),
         iso_ms(F.col("cancel_at")).alias("cancelAt"), iso_ms(F.col("cancelled_at")).alias("cancelledAt"),
+        F.col("latest_entry_id").alias("latestEntryId"),
         F.col("scope").alias("scope"), F.col("status").isin(*RENEWING_STATUSES).alias("confersAccess"))
         .alias("json"))
 
@@ -45,6 +47,7 @@ def payouts_wire(payouts: DataFrame) -> DataFrame:
         iso_ms(F.col("period_start")).alias("periodStart"), iso_ms(F.col("period_end")).alias("periodEnd"),
         F.col("asset_code").alias("assetCode"), F.col("gross").cast("string").alias("gross"),
         F.col("platform_fee").cast("string").alias("platformFee"), F.col("net").cast("string").alias("net"),
+        F.lit(None).cast("string").alias("journalEntryId"),  # a payout has none until it is paid
         F.col("status").alias("status"), F.col("destination_wallet_id").alias("destinationWalletId"))
         .alias("json"))
 

@@ -114,3 +114,15 @@ def test_finished_work_is_published(spark, tiny_dir, scratch):
     renewals = published(jobs.publish_renewal_run, "renewals", catch_up=True).agg(F.sum("renewals")).first()[0]
     for table in ("entitlements", "invoices", "outbox"):
         assert read_published(spark, f"{scratch}/publish_renewal_run", table).count() == renewals > 0
+
+
+def test_wire_lines_name_their_ledger_entries(spark, tiny_dir):
+    import json
+    from billforge.sources import read_table
+    lines = {(r.kind, r.id): json.loads(r.json) for r in jobs.export_wire_json(spark, tiny_dir).collect()}
+    for kind, table, column, field in (("entitlement", "entitlements", "journal_entry_id", "journalEntryId"),
+                                       ("subscription", "subscriptions", "latest_entry_id", "latestEntryId")):
+        rows = read_table(spark, tiny_dir, table).select("id", column).collect()
+        assert rows and all(lines[kind, r.id][field] == r[column] for r in rows)
+    payouts = [line for (kind, _), line in lines.items() if kind == "payout"]
+    assert payouts and all(line["journalEntryId"] is None for line in payouts)
