@@ -20,6 +20,7 @@ SIMILARITY = 0.8
 SKETCHES, SAMPLED = 16, 3
 SALTS = 8
 SHARED_BY = 64  # pairs that use one copy of a text
+MORE_HEADS = 32  # times as many texts of a sketch are compared with the others in each further round
 
 
 def _labelled(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -89,21 +90,26 @@ def similarity(a: list[int], b: list[int], least: float = SIMILARITY) -> float:
     return found if found >= least - 1e-9 else 0.0
 
 
-def _candidates(sketched: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different texts that share a sketch, as many as there are members of shared sketches.
+def _ends(members: DataFrame) -> DataFrame:
+    """The smallest and the largest text (``low``, ``high``) of each sketch that several texts share, once for each salt."""
+    ends = members.groupBy("sketch").agg(F.min("b").alias("low"), F.max("b").alias("high"), F.count("*").alias("n")).filter("low < high")
+    return _salted(ends)
 
-    All texts with one sketch are compared with the smallest and the largest of
-    them, not with each other; what these two miss, other sketches catch.
-    """
-    members = sketched.select("b", F.explode("sketches").alias("sketch")).withColumn("salt", F.pmod("b", F.lit(SALTS)))
-    ends = members.groupBy("sketch").agg(F.min("b").alias("low"), F.max("b").alias("high")).filter("low < high")
-    ends = ends.withColumn("a", F.explode(F.array("low", "high"))).withColumn("salt", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])))
-    pairs = members.join(ends, ["sketch", "salt"]).filter("a <> b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+def _salted(sketches: DataFrame) -> DataFrame:
+    return sketches.withColumn("salt", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)])))
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of the texts a and b."""
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose texts are similar enough. A text of many pairs is copied, so that no task gets them all."""
+    """The pairs whose texts are similar enough. A text of many pairs is copied, so that no task gets them all.
+
+    Joins here and in the rounds below are merge joins, which take no memory of the driver.
+    """
     uses = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
     copies = uses.groupBy("id").agg((F.count("*") / SHARED_BY).cast("int").alias("last")).checkpoint()
     shared = texts.join(copies, "id").select("id", F.explode(F.sequence(F.lit(0), "last")).alias("copy"), "text")
@@ -112,9 +118,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         other = "b" if side == "a" else "a"
         own = numbers.select(F.col("id").alias(side), F.col("last").alias(f"last_{side}"))
-        dealt = dealt.join(own, side, "left").withColumn(f"copy_{side}", F.pmod(F.xxhash64(other), F.coalesce(f"last_{side}", F.lit(0)) + 1).cast("int")).drop(f"last_{side}")
+        dealt = dealt.join(own.hint("merge"), side, "left").withColumn(f"copy_{side}", F.pmod(F.xxhash64(other), F.coalesce(f"last_{side}", F.lit(0)) + 1).cast("int")).drop(f"last_{side}")
     for side in ("a", "b"):
-        dealt = dealt.join(shared.select(F.col("id").alias(side), F.col("copy").alias(f"copy_{side}"), F.col("text").alias(f"text_{side}")), [side, f"copy_{side}"])
+        dealt = dealt.join(shared.select(F.col("id").alias(side), F.col("copy").alias(f"copy_{side}"), F.col("text").alias(f"text_{side}")).hint("merge"), [side, f"copy_{side}"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,17 +137,57 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest member (``least``) of the component of each ``id`` that has links (a, b).
+    """The smallest member (``least``) of the component of each ``id`` that has links (a, b), and how many it has (``degree``).
 
     Each round every member takes the least label of its neighbours, until none
     changes. Rounds are checkpointed, so the plan stays short.
     """
     both = links.union(links.select("b", "a")).toDF("id", "neighbour").checkpoint()
-    labels = both.groupBy("id").agg(F.min("neighbour").alias("least")).select("id", F.least("id", "least").alias("least"), F.lit(True).alias("changed")).checkpoint()
+    labels = both.groupBy("id").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree")).select("id", "degree", F.least("id", "least").alias("least"), F.lit(True).alias("changed")).checkpoint()
     while not labels.filter("changed").isEmpty():
-        near = both.join(labels.select(F.col("id").alias("neighbour"), "least"), "neighbour").groupBy("id").agg(F.min("least").alias("near"))
-        labels = labels.join(near, "id").select("id", F.least("least", "near").alias("least"), (F.col("near") < F.col("least")).alias("changed")).checkpoint()
-    return labels.select("id", "least")
+        near = both.join(labels.select(F.col("id").alias("neighbour"), "least").hint("merge"), "neighbour").groupBy("id").agg(F.min("least").alias("near"))
+        labels = labels.join(near.hint("merge"), "id").select("id", "degree", F.least("least", "near").alias("least"), (F.col("near") < F.col("least")).alias("changed")).checkpoint()
+    return labels.select("id", "least", "degree")
+
+
+def _linked(sketched: DataFrame, texts: DataFrame) -> DataFrame:
+    """The components of all similar texts that share a sketch.
+
+    First all texts with one sketch are compared with the smallest and the
+    largest of them. Then, as long as the others lie in several components, some
+    of them are compared with all that lie in another component than their own,
+    and are done. Those with the most links go first: the original of many
+    copies links them all, though the copies may differ too much from each
+    other. Each round takes more of them, until every two texts with a common
+    sketch have been compared or are in one component. Components are found anew
+    only after a round with many links; older ones just cause more comparisons.
+    """
+    members = sketched.select("b", F.explode("sketches").alias("sketch")).withColumn("salt", F.pmod("b", F.lit(SALTS)))
+    met = members.join(_ends(members), ["sketch", "salt"])
+    tested = _pairs(met.withColumn("a", F.explode(F.array("low", "high"))).filter("a <> b")).checkpoint()
+    links = _verified(tested, texts).checkpoint()
+    left = met.filter("n > 3 and b <> low and b <> high").select("sketch", "salt", "b").checkpoint()
+    labels, heads_each, late = components(links), 1, False
+    while True:
+        known = left.join(labels.withColumnRenamed("id", "b").hint("merge"), "b", "left").select("sketch", "salt", "b", F.coalesce("least", "b").alias("least"), F.coalesce("degree", F.lit(0)).alias("degree"))
+        heads = known.groupBy("sketch", F.pmod(F.xxhash64("b"), F.lit(heads_each)).alias("part")).agg(
+            F.max(F.struct("degree", "b", "least")).alias("head"), F.min("least").alias("low"), F.max("least").alias("high"))
+        heads = heads.groupBy("sketch").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("head").alias("heads")).filter("low < high").select("sketch", "heads").checkpoint()
+        if heads.isEmpty():
+            return components(links) if late else labels
+        met = known.join(_salted(heads).hint("merge"), ["sketch", "salt"])
+        if heads_each == 1:
+            texts = texts.join(met.select(F.col("b").alias("id")).distinct(), "id", "left_semi").checkpoint()
+        across = met.select("b", "least", F.explode("heads").alias("head")).filter("least <> head.least").select(F.col("head.b").alias("a"), "b")
+        pairs = _pairs(across).join(tested.hint("merge"), ["a", "b"], "left_anti").checkpoint()
+        left = met.filter(~F.exists("heads", lambda h: h["b"] == F.col("b"))).select("sketch", "salt", "b").checkpoint()
+        new = _verified(pairs, texts).checkpoint()
+        tested = tested.union(pairs)
+        if found := new.count():
+            links, late = links.union(new), True
+            if found * 20 >= pairs.count():
+                labels, late = components(links), False
+        heads_each *= MORE_HEADS
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,10 +215,9 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
                 values = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * SKETCHES), pa.array(found.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([ids, values], names=["b", "sketches"])
 
-    sketched = numbered.filter("id is not null").select("id", "text").mapInArrow(sketch, "b long, sketches array<long>").dropDuplicates(["b"])
-    pairs = _candidates(sketched).checkpoint()
+    sketched = numbered.filter("id is not null").select("id", "text").mapInArrow(sketch, "b long, sketches array<long>").dropDuplicates(["b"]).checkpoint()
     texts = numbered.filter("id is not null").groupBy("id").agg(F.first("text").alias("text"))
-    labels = components(_verified(pairs, texts))
+    labels = _linked(sketched, texts).select("id", "least")
     first = F.min(F.struct(F.col("doc").getField(key).alias("key"), "row")).alias("first")
     copies = numbered.filter("id is not null").groupBy("id").agg(first, F.count("*").alias("n")).join(labels, "id", "left").withColumn("least", F.coalesce("least", "id")).checkpoint()
     classes = copies.groupBy("least").agg(F.min("first").alias("top"), F.sum("n").alias("size")).filter("size > 1").checkpoint()

@@ -121,6 +121,18 @@ def test_near_copies_are_grouped(spark):
     assert got == want
 
 
+def test_copies_that_only_their_original_links_are_grouped(spark):
+    original = prose(1000).split()
+    rows = [(0, " ".join(original))]
+    for i in range(1, 301):  # each 0.85 like the original, but about 0.73 like another copy
+        words = list(original)
+        for k, at in enumerate(RND.sample(range(5, 995, 6), 16)):
+            words[at] = f"edit{i}x{k}"
+        rows.append((i, " ".join(words)))
+    got = near_dedup.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in got} == {0} and sum(r.is_first for r in got) == 1
+
+
 def test_repetition_scores(spark):
     texts = [None, "one two", prose(100), (prose(12) + "\n") * 10, prose(60) + "\nsame line here\nsame line here"]
     got = quality.score_repetition(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
