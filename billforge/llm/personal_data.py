@@ -20,7 +20,25 @@ KINDS = ("email", "ip", "card", "phone")
 CANDIDATE = (r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{8,}+"
              r"|(?<![0-9])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
 NAMED = r"(?i)(token|key|secret|passw|card|account|phone|tel|call|contact|ssn)"
-TREES, RATE = 20, 0.4
+PASSWORD = r"(?i)(passw|pwd|passphrase|secret)"
+GROUPED = r"^\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}$"
+WORDED = r"[a-z]{3,}[_/-]|[_/-][a-z]{3,}"
+#: Labelled candidates that teach the trees: texts with a personal or secret one, and texts whose candidates are neither. All are made up.
+PERSONAL = [(f"{before}{value}", value) for befores, values in [
+    (("call ", "phone: ", "reach me on ", "", "tel. ", "+1 ", "my number is ", "fax "), ("(555) 010-4477", "555-010-2368", "555 010 9921", "555.010.7713")),
+    (("call ", "phone: ", "tel "), ("5550104477", "5550102368")),
+    (("ssn ", "SSN: "), ("078-05-1120", "219-09-9999")),
+    (("password: ", "passwd=", "pwd = '", "the password is ", "secret: "), ("hunter22", "Tr0ub4dor3", "x7Kp92Lm", "blue-horse-42", "correct7horse9staple")),
+    (("token = \"", "api_key: ", "secret='", "access key = "), ("9f8e7d6c5b4a39281706f5e4d3c2b1a098765432", "sk9Qw3Er7Ty1Ui5Op2As", "AKx83hdT62bsQ91z", "q8Zr4Tn6Wc2Yb0Lm5Kd7Hs3G")),
+] for before in befores for value in values]
+IMPERSONAL = [f"{before}{value}" for befores, values in [
+    (("on ", "date: ", "", "released ", "call on "), ("2024-01-15", "20240115", "2023-11-30", "15-01-2024")),
+    (("order ", "id: ", "", "at ", "part no. ", "isbn "), ("1700000000", "0-306-40615-2", "978-0-306-40615-7", "00012345678", "4111111111111112", "12345678901234567890", "1000-2000")),
+    (("see ", "commit ", "", "id = ", "import ", "version: "), ("utf8_decode", "src/lib2/main", "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432", "123e4567-e89b-12d3-a456-426614174000", "windows11", "0x7ffe1234", "python3-dev", "abc123def456")),
+    (("key = ", "token: ", "account = "), ("user_id_12345", "parse_token2", "config/keys/id1", "column_2")),
+    (("the key to ", "contact the ", "call "), ("windows11", "utf8_decode", "area51-north")),
+] for before in befores for value in values]
+TREES, RATE = 40, 0.4
 PRECISION = 0.95
 SPANS = "array<struct<start:int,end:int,kind:string>>"
 
@@ -71,21 +89,23 @@ def _features(m: Column) -> dict[str, Column]:
     digits, size = F.length(_digits(m["value"])), F.length(m["value"])
     steps = lambda x, *at: sum((F.when(x >= a, 1).otherwise(0) for a in at), F.lit(0))
     return {"digits": steps(digits, 9, 12, 16, 20), "size": steps(size, 12, 17, 24, 36), "letters": m["value"].rlike("[A-Za-z]").cast("int"),
-            "parted": m["value"].rlike("[ ().-]").cast("int"), "named": m["before"].rlike(NAMED).cast("int"), "assigned": m["before"].rlike("[=:] ?[\"']?$").cast("int")}
+            "parted": m["value"].rlike("[ ().-]").cast("int"), "grouped": m["value"].rlike(GROUPED).cast("int"), "worded": m["value"].rlike(WORDED).cast("int"),
+            "named": F.when(m["before"].rlike(PASSWORD), 2).when(m["before"].rlike(NAMED), 1).otherwise(0), "assigned": m["before"].rlike("([=:]| is) ?[\"']?$").cast("int")}
 
 
-def _confirmed(m: Column) -> Column:
-    """A strict rule that tells for some candidates that they are personal or secret; these teach the trees."""
-    secret = m["before"].rlike(NAMED + ".{0,4}[=:] ?[\"']?$") & (F.length(m["value"]) >= 16)
-    return secret | _luhn(m["value"]) | m["before"].rlike(r"\+[0-9]{1,3} ?$")
+def examples(spark: SparkSession) -> DataFrame:
+    """PERSONAL and IMPERSONAL as (text, personal), where ``personal`` lists the values to find."""
+    rows = [*PERSONAL, *((text, "") for text in IMPERSONAL)]
+    return spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(text).alias("text"), F.array(F.lit(value)).alias("personal")) for text, value in rows])))
 
 
 def boost(cells: list[tuple[dict[str, int], int, int]]) -> tuple[list[tuple], float]:
-    """Gradient-boosted trees of depth two over counted feature cells, and a calibrated threshold.
+    """Gradient-boosted trees of depth two over counted feature cells, and the threshold of their score.
 
-    A cell is (features, candidates, confirmed ones). A tree is (feature, limit,
+    A cell is (features, candidates, personal ones). A tree is (feature, limit,
     below, above), where each side is (feature, limit, value below, value above).
-    The threshold is the lowest score from which on PRECISION of all are confirmed.
+    Candidates with letters and those without are calibrated apart: the last tree
+    moves the lowest score from which on PRECISION of a kind are personal to 0.
     """
     scores, trees = [0.0] * len(cells), []
     splits = sorted({(f, v) for x, _, _ in cells for f, v in x.items()})
@@ -113,19 +133,26 @@ def boost(cells: list[tuple[dict[str, int], int, int]]) -> tuple[list[tuple], fl
         for i, (x, _, _) in enumerate(cells):
             f, v, a, b = tree[3] if x[tree[0]] >= tree[1] else tree[2]
             scores[i] += b if x[f] >= v else a
-    threshold, seen, right = float("inf"), 0, 0
-    for score, n, pos in sorted(((s, n, pos) for s, (_, n, pos) in zip(scores, cells)), reverse=True):
-        seen, right = seen + n, right + pos
-        if right >= PRECISION * seen:
-            threshold = score - 1e-9
-    return trees, threshold
-
-
-def learn_trees(docs: DataFrame, text: str = "text") -> tuple[list[tuple], float]:
-    """Fit the trees on every candidate of ``docs``. The driver gets one row per combination of feature values, at most 400."""
-    found = _with_candidates(blocks.packed(docs, text)).select(F.explode("others").alias("m"))
+    limits = []
+    for letters in (0, 1):
+        limit, seen, right = float("inf"), 0, 0
+        own = [(s, n, pos) for s, (x, n, pos) in zip(scores, cells) if x["letters"] == letters]
+        for score, n, pos in sorted(own, reverse=True):
+            seen, right = seen + n, right + pos
+            if right >= PRECISION * seen:
+                limit = score - 1e-9
+        limits.append(("letters", 1, -limit, -limit))
+    return [*trees, ("letters", 1, *limits)], 0.0
+
+
+def learn_trees(labelled: DataFrame) -> tuple[list[tuple], float]:
+    """Fit the trees on the candidates in ``text``; those that the array ``personal`` lists are personal or secret, all others are not.
+
+    The driver gets one row per combination of feature values.
+    """
+    found = _with_candidates(blocks.packed(labelled)).select(F.col("doc.personal").alias("personal"), F.explode("others").alias("m"))
     features = _features(F.col("m"))
-    counted = found.select(*[c.alias(f) for f, c in features.items()], _confirmed(F.col("m")).cast("int").alias("yes")).groupBy(*features).agg(F.count("*").alias("n"), F.sum("yes").alias("yes"))
+    counted = found.select(*[c.alias(f) for f, c in features.items()], F.array_contains("personal", F.col("m.value")).cast("int").alias("yes")).groupBy(*features).agg(F.count("*").alias("n"), F.sum("yes").alias("yes"))
     return boost([({f: r[f] for f in features}, r["n"], r["yes"]) for r in counted.orderBy(*features).collect()])
 
 
@@ -140,14 +167,15 @@ def find_personal_data(docs: DataFrame, model: tuple[list[tuple], float] | None
 
     Formats with a check of their own always count. Further candidates count if
     boosted trees score them above the calibrated threshold; ``model`` comes
-    from :func:`learn_trees`, by default fitted on ``docs`` itself.
+    from :func:`learn_trees`, by default fitted on :func:`examples`, so what
+    counts does not depend on how often it occurs in ``docs``.
 
     Returns the columns of ``docs`` with base (spans of the checked formats) and
     spans (all), arrays of (start, end, kind) in code points, end exclusive, by
     start. Kinds of further spans are ``number`` and ``secret``; they overlap no
     checked one. A null or empty text has none. Each row is judged alone.
     """
-    trees, threshold = model or learn_trees(docs, text)
+    trees, threshold = model or learn_trees(examples(docs.sparkSession))
     found = _with_candidates(blocks.packed(docs, text))
     order = {kind: i for i, kind in enumerate(KINDS)}
     checked = F.concat(*[F.transform(kind, lambda m: F.struct(m["start"].alias("start"), F.lit(order[kind]).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"))) for kind in KINDS])

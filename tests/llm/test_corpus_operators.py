@@ -172,6 +172,17 @@ def test_personal_data_spans_and_redaction(spark):
     assert {r.doc_id: r.text for r in personal_data.redact(found).collect()}[6] == "é😀 [phone]."
 
 
+def test_national_numbers_and_short_secrets_are_found_however_common(spark):
+    # Invented numbers and passwords.
+    texts = [f"please call (555) 01{i % 10}-{4000 + i} today" for i in range(60)] + [f"or 555-01{i % 10}-{5000 + i} at night" for i in range(30)]
+    texts += ["password: winter24", "passwd = 'k9Xw2Lp7'", "mail +1 (555) 010-4477"]
+    plain = ["built on 2024-03-09 from release12", "order 1712345678 in src/part2/file", "card 4111 1111 1111 1112", "uses utf8_encode and sha256sum"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts + plain)), "doc_id long, text string"))
+    got = {r.doc_id: [s.kind for s in r.spans] for r in found.collect()}
+    assert [got[i] for i in range(len(texts))] == [["number"]] * 90 + [["secret"]] * 2 + [["phone"]]
+    assert [got[len(texts) + i] for i in range(len(plain))] == [[]] * len(plain)
+
+
 def test_vector_search_is_exact(spark):
     r = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in r.normal(size=8)]) for i in range(300)]
