@@ -178,11 +178,10 @@ def backfill_purchase_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- purchases
 
-def _purchase_run(spark: SparkSession, tables_dir: str, ledger_match: str | None = None) -> pur.PurchaseRun:
+def _purchase_run(spark: SparkSession, tables_dir: str) -> pur.PurchaseRun:
     t = _tables(spark, tables_dir)
-    match = ledger_match or spark.conf.get("billforge.ledger.match", "request")
     return pur.record_purchases(req.purchase_requests(t.request_log), t.products, t.prices, t.feed_replies,
-                                t.upstream_calls, ledger_match=match)
+                                t.upstream_calls)
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,15 +405,10 @@ def payout_history(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFra
 
 # ---------------------------------------------------------------- revocations and refunds
 
-def _ledger_match(spark: SparkSession) -> str:
-    return spark.conf.get("billforge.ledger.match", "request")
-
-
 def apply_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged revoke and refund commands applied in order, one outcome each."""
     t = _tables(spark, tables_dir)
-    return rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, t.purchases, t.upstream_calls,
-                             ledger_match=_ledger_match(spark)).result
+    return rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, t.purchases, t.upstream_calls).result
 
 
 def revoke_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -601,8 +595,7 @@ def business_counters(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT
     t = _tables(spark, tables_dir)
     when = lit_ts(at)
     sales = _purchase_run(spark, tables_dir).result
-    refunds = rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, t.purchases, t.upstream_calls,
-                                ledger_match=_ledger_match(spark)).result
+    refunds = rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, t.purchases, t.upstream_calls).result
     parts = [
         aud.counter_rows("purchases", sales, F.concat_ws("|", F.coalesce(F.col("sku"), F.lit("")), F.col("outcome"))),
         aud.counter_rows("grants", ent.grants(t.entitlements), F.col("source")),
@@ -705,8 +698,7 @@ def publish_refund_run(spark: SparkSession, tables_dir: str, out_dir: str, run_i
     """Apply revoke and refund commands and write the updated grants and
     purchases, the revoked events and the reversal postings together."""
     t = _tables(spark, tables_dir)
-    r = rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, t.purchases, t.upstream_calls,
-                          ledger_match=_ledger_match(spark))
+    r = rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, t.purchases, t.upstream_calls)
     return publish_outputs(spark, {"commands": r.result, "entitlements": r.entitlements,
                                    "purchases": r.purchases, "outbox": r.events,
                                    "journal_postings": r.postings}, out_dir, run_id)

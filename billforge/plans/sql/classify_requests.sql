@@ -125,20 +125,25 @@ settled AS (
       ELSE 'ok' END AS outcome
   FROM conv
 ),
+spans AS (  -- every request on a key ends the span of the one before
+  SELECT request_id, seq, v.key, r.received_at,
+         lead(r.received_at) OVER (PARTITION BY v.key ORDER BY r.received_at, seq) AS until
+  FROM v JOIN r USING (request_id, seq) WHERE v.key <> ''
+),
 ledger AS (
-  SELECT call_key, correlation_id, arg_max(outcome, (attempted_at, call_id)) AS ledger_outcome,
-         arg_max(entry_id, (attempted_at, call_id)) AS entry_id
-  FROM upstream_calls WHERE service = 'ledger' AND starts_with(call_key, 'billing:purchase:')
-  GROUP BY call_key, correlation_id
+  SELECT s.request_id, s.seq, arg_min({'outcome': u.outcome, 'entry_id': u.entry_id}, (u.attempted_at, u.call_id)) AS answer
+  FROM spans s JOIN upstream_calls u ON u.service = 'ledger' AND u.call_key = 'billing:purchase:' || s.key
+    AND u.attempted_at >= s.received_at AND (s.until IS NULL OR u.attempted_at < s.until)
+  GROUP BY s.request_id, s.seq
 ),
 attempts AS (
   SELECT s.request_id, s.seq, s.received_at, v.key,
          'user:' || coalesce(v.uid, v.caller_id) AS subject,
          array_to_string(list_sort(list_transform(json_keys(v.j),
              lambda k: k || '=' || CAST(json_extract(v.j, '$."' || k || '"') AS VARCHAR))), ',') AS canon,
-         l.ledger_outcome, l.entry_id
+         l.answer.outcome AS ledger_outcome, l.answer.entry_id AS entry_id
   FROM settled s JOIN v USING (request_id, seq)
-  LEFT JOIN ledger l ON l.call_key = 'billing:purchase:' || v.key AND l.correlation_id = s.request_id
+  LEFT JOIN ledger l ON l.request_id = s.request_id AND l.seq = s.seq
   WHERE s.outcome = 'ok'
 ),
 owners AS (

@@ -71,11 +71,9 @@ def test_purchase_stream_equals_batch(spark, tiny_dir, scratch):
     from billforge.operators import purchases as pur
     log = read_table(spark, tiny_dir, "request_log")
     flat = _split(spark, log, scratch, 4, ["received_at", "seq"])
-    out = streams.stream_purchases(spark, tiny_dir, source=flat, state_dir=os.path.join(scratch, "s"),
-                                   ledger_match="key")
+    out = streams.stream_purchases(spark, tiny_dir, source=flat, state_dir=os.path.join(scratch, "s"))
     run = pur.record_purchases(req.purchase_requests(log), *[read_table(spark, tiny_dir, n) for n in
-                                                             ("products", "prices", "feed_replies", "upstream_calls")],
-                               ledger_match="key")
+                                                             ("products", "prices", "feed_replies", "upstream_calls")])
     batch = run.attempts.select("request_id", "seq", "idempotency_key", "outcome", "subject",
                                 F.col("sku_label").alias("sku"), "amount")
     assert rows_of(out) == rows_of(batch)
@@ -151,7 +149,7 @@ def test_purchase_stream_sells_once_across_restarts(spark, tiny_dir, scratch):
     source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
 
     def run(folder, where):
-        return streams.stream_purchases(spark, tiny_dir, source=folder, state_dir=where, ledger_match="key")
+        return streams.stream_purchases(spark, tiny_dir, source=folder, state_dir=where)
 
     whole = rows_of(run(flat, os.path.join(scratch, "whole")))
     _arrive(flat, source, [(0, 0)])
@@ -161,6 +159,32 @@ def test_purchase_stream_sells_once_across_restarts(spark, tiny_dir, scratch):
     assert rows_of(run(source, state)) == whole
 
 
+def test_purchase_stream_waits_for_the_end_of_a_span(spark, tiny_dir, scratch):
+    """Two attempts, made up for the test: the answer that the first seemed to have is the second's."""
+    sku = read_table(spark, tiny_dir, "products").where("sku = 'season.pass.s7'").first()
+    body = '{"userId": "7d1f0c52-93ab-4e0e-8c6d-2b5a4f9e6137", "sku": "%s"%s}' % (
+        sku.sku, "" if sku.scope_kind == "platform" else f', "scope": "{sku.scope_kind}:a"')
+    tables, source, state = (os.path.join(scratch, n) for n in ("tables", "in", "state"))
+    for name in ("products", "prices", "feed_replies"):
+        read_table(spark, tiny_dir, name).write.parquet(f"{tables}/{name}.parquet")
+    table(spark, "upstream_calls", [{"call_id": "c", "attempted_at": datetime(2026, 3, 1, 12, 5), "service": "ledger",
+                                     "call_key": "billing:purchase:k", "outcome": "posted", "entry_id": "e"}]
+          ).write.parquet(f"{tables}/upstream_calls.parquet")
+
+    def run(number, hour, minute, path="/purchases"):
+        _write(spark, "request_log", source, number, [{
+            "request_id": f"q{number}", "seq": number, "received_at": datetime(2026, 3, 1, hour, minute), "method": "POST",
+            "path": path, "caller": "service:shop", "idempotency_key": "k", "body": body}])
+        out = streams.stream_purchases(spark, tables, source=source, state_dir=state)
+        sold = read_batches(spark, state, "purchases", "correlation_id string")
+        return {r.request_id: r.outcome for r in out.collect()}, [r[0] for r in sold.collect()]
+
+    assert run(0, 12, 0) == ({"q0": "completed"}, [])
+    assert run(1, 12, 3) == ({"q0": "unavailable", "q1": "completed"}, [])
+    assert run(2, 12, 6, "/other") == ({"q0": "unavailable", "q1": "completed"}, ["q1"])
+    assert run(3, 12, 7) == ({"q0": "unavailable", "q1": "completed", "q3": "replayed"}, ["q1"])
+
+
 def test_erasure_stream_keeps_results_across_restarts(spark, tiny_dir, scratch):
     from billforge.plans import jobs
     log = read_table(spark, tiny_dir, "request_log")
