@@ -20,6 +20,8 @@ SIMILARITY = 0.8
 SKETCHES, SAMPLED = 16, 3
 SALTS = 8
 SHARED_BY = 64  # pairs that use one copy of a text
+PAIRS_AT_ONCE = 64  # whose shingles are in memory together
+OFTEN = 16  # places of a shingle in one text from which they are kept as one number
 MORE_HEADS = 32  # times as many texts of a sketch are compared with the others in each further round
 
 
@@ -64,29 +66,47 @@ def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
     return out, some
 
 
-def similarity(a: list[int], b: list[int], least: float = SIMILARITY) -> float:
+def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared shingles of two texts in an order-keeping alignment, over all their shingles; 0 if under ``least``.
 
-    Bits of one number stand for the places of ``a``; each shingle of ``b``
-    updates them all at once. An alignment good enough cannot stray further from
-    the diagonal than its unmatched shingles allow, which gives the band.
+    An alignment good enough cannot stray further from the diagonal than its
+    unmatched shingles allow, which gives the band. Bits of one number stand for
+    the places of ``a`` inside the band; each shingle of ``b`` updates them all at
+    once, and the number moves along with it. Equal beginnings and ends are
+    matched beforehand.
     """
-    need = least / (1 + least) * (len(a) + len(b))
-    if min(len(a), len(b)) < need - 1e-9 or sum((Counter(a) & Counter(b)).values()) < need - 1e-9:
+    total, need = len(a) + len(b), least / (1 + least) * (len(a) + len(b)) - 1e-9
+    band, most = max(len(a), len(b)) - int(need) + 1, min(len(a), len(b))
+    if most < need:
         return 0.0
-    band = max(len(a), len(b)) - int(need) + 1
-    places: dict[int, int] = {}
+    differ = np.flatnonzero(a[:most] != b[:most])
+    head = int(differ[0]) if len(differ) else most
+    differ = np.flatnonzero(a[len(a) - most + head:][::-1] != b[len(b) - most + head:][::-1])
+    tail = int(differ[0]) if len(differ) else most - head
+    a, b = (x[head:len(x) - tail].tolist() for x in (a, b))
+    common = head + tail
+    if common + sum((Counter(a) & Counter(b)).values()) < need:
+        return 0.0
+    places: dict[int, list[int]] = {}
     for i, shingle in enumerate(a):
-        places[shingle] = places.get(shingle, 0) | 1 << i
-    everything = (1 << len(a)) - 1
-    state, window = everything, (1 << 2 * band + 1) - 1
-    for i, shingle in enumerate(b):
-        if (match := places.get(shingle)) is not None:
-            match &= window << i - band if i >= band else window >> band - i
+        places.setdefault(shingle, []).append(i)
+    often = {shingle: sum(1 << i for i in at) for shingle, at in places.items() if len(at) > OFTEN}
+    low, state, width = 0, (1 << band) - 1, 2 * band + 1
+    for j, shingle in enumerate(b):
+        if j > band:  # the lowest place leaves the band for good
+            common += 1 - (state & 1)
+            state, low = state >> 1, low + 1
+        state |= 1 << j + band - low
+        if shingle in often:
+            match = often[shingle] >> low & (1 << j + band - low + 1) - 1
+        else:
+            match = sum(1 << i - low for i in places.get(shingle, ()) if low <= i <= j + band)
+        if match:
             kept = state & match
-            state = (state + kept | state - kept) & everything
-    common = len(a) - state.bit_count()
-    found = common / (len(a) + len(b) - common)
+            state = (state + kept | state - kept) & (1 << width) - 1
+    inside = max(0, min(len(a) - low, width))
+    common += inside - (state & (1 << inside) - 1).bit_count()
+    found = common / (total - common)
     return found if found >= least - 1e-9 else 0.0
 
 
@@ -122,16 +142,18 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         dealt = dealt.join(shared.select(F.col("id").alias(side), F.col("copy").alias(f"copy_{side}"), F.col("text").alias(f"text_{side}")).hint("merge"), [side, f"copy_{side}"])
 
+    def shingles(column: pa.Array) -> Iterator[np.ndarray]:
+        for part in arrays.slices(column):
+            found = arrays.words(part)
+            at, hashes = arrays.windows(found, SHINGLE_WORDS)
+            yield from np.split(hashes, np.searchsorted(at, found.bounds[1:-1]))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for side in ("text_a", "text_b"):
-                sides.append([])
-                for part in arrays.slices(batch.column(side)):
-                    found = arrays.words(part)
-                    at, hashes = arrays.windows(found, SHINGLE_WORDS)
-                    sides[-1] += [h.tolist() for h in np.split(hashes, np.searchsorted(at, found.bounds[1:-1]))]
-            yield batch.select(["a", "b"]).filter(pa.array([similarity(x, y) > 0 for x, y in zip(*sides)], pa.bool_()))
+            for first in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                few = batch.slice(first, PAIRS_AT_ONCE)
+                near = [similarity(x, y) > 0 for x, y in zip(shingles(few.column("text_a")), shingles(few.column("text_b")))]
+                yield few.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return dealt.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
