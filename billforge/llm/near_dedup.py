@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billforge.llm import arrays, blocks
@@ -15,9 +16,16 @@ from billforge.llm.arrays import U64
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Sketches of a text, and shingles in each. Texts of just the least similarity
-#: share all of them with a probability of about one in 100,000.
+#: Sketches of a text, and shingles in each.
 SKETCHES, SAMPLED = 16, 3
+#: Texts meet where two sketches of the same set of four agree. A single one is too
+#: little: three shingles of one frequent passage make it equal in all its texts.
+#: Texts of just the least similarity miss each other in 8 of 1,000 cases, those of
+#: a similarity of 0.85 in less than 1.
+MEETINGS = [(i, j) for first in range(0, SKETCHES, 4) for i, j in combinations(range(first, first + 4), 2)]
+#: Texts of the least similarity have fewer than this many sketches in common in
+#: about 2 of 1,000 cases. Only pairs with as many are compared in full.
+IN_COMMON = 3
 SALTS = 8
 SHARED_BY = 64  # pairs that use one copy of a text
 PAIRS_AT_ONCE = 64  # whose shingles are in memory together
@@ -39,8 +47,8 @@ def _labelled(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds
 
 
-def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Order MinHash of some texts, a row of SKETCHES numbers each, and which texts have one.
+def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order MinHash of some texts, a row of SKETCHES numbers each, which texts have one, and how many shingles.
 
     For each random order of all shingles, the smallest SAMPLED ones of a text
     are taken and hashed in the order in which the text has them.
@@ -63,7 +71,7 @@ def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
         places.sort(axis=1)
         for i in range(SAMPLED):
             out[:, k] = arrays.mix(out[:, k] * U64(31) + np.append(hashes, U64(0))[places[:, i]], k)
-    return out, some
+    return out, some, sizes
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -110,9 +118,21 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return found if found >= least - 1e-9 else 0.0
 
 
+def _alike(x: Column, y: Column) -> Column:
+    """Whether two texts may be similar, by their ``mark``: a byte of each sketch and the number of shingles."""
+    common = F.lit(SKETCHES)
+    for half in ("left", "right"):
+        bits = x[half].bitwiseXOR(y[half])
+        for shift in (4, 2, 1):  # the lowest bit of each byte tells whether any was set
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        common = common - F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return (common >= F.lit(IN_COMMON)) & (F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * F.lit(SIMILARITY - 1e-9))
+
+
 def _ends(members: DataFrame) -> DataFrame:
     """The smallest and the largest text (``low``, ``high``) of each sketch that several texts share, once for each salt."""
-    ends = members.groupBy("sketch").agg(F.min("b").alias("low"), F.max("b").alias("high"), F.count("*").alias("n")).filter("low < high")
+    text = F.struct("b", "mark")
+    ends = members.groupBy("sketch").agg(F.min(text).alias("low"), F.max(text).alias("high"), F.count("*").alias("n")).filter("low.b < high.b")
     return _salted(ends)
 
 
@@ -173,7 +193,10 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _linked(sketched: DataFrame, texts: DataFrame) -> DataFrame:
-    """The components of all similar texts that share a sketch.
+    """The components of all similar texts that meet (``sketch`` below stands for two that agree, see MEETINGS).
+
+    Texts are compared in full only if they have more sketches in common and are
+    about as long; see ``_alike``. Pairs that fail this are not even listed.
 
     First all texts with one sketch are compared with the smallest and the
     largest of them. Then, as long as the others lie in several components, some
@@ -184,25 +207,27 @@ def _linked(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     sketch have been compared or are in one component. Components are found anew
     only after a round with many links; older ones just cause more comparisons.
     """
-    members = sketched.select("b", F.explode("sketches").alias("sketch")).withColumn("salt", F.pmod("b", F.lit(SALTS)))
+    members = sketched.select("b", "mark", F.explode("meetings").alias("sketch")).withColumn("salt", F.pmod("b", F.lit(SALTS)))
     met = members.join(_ends(members), ["sketch", "salt"])
-    tested = _pairs(met.withColumn("a", F.explode(F.array("low", "high"))).filter("a <> b")).checkpoint()
+    likely = F.filter(F.array("low", "high"), lambda end: (end["b"] != F.col("b")) & _alike(end["mark"], F.col("mark")))
+    tested = _pairs(met.select("b", F.explode(likely).alias("end")).select(F.col("end.b").alias("a"), "b")).checkpoint()
     links = _verified(tested, texts).checkpoint()
-    left = met.filter("n > 3 and b <> low and b <> high").select("sketch", "salt", "b").checkpoint()
+    left = met.filter("n > 3 and b <> low.b and b <> high.b").select("sketch", "salt", "b", "mark").checkpoint()
     labels, heads_each, late = components(links), 1, False
     while True:
-        known = left.join(labels.withColumnRenamed("id", "b").hint("merge"), "b", "left").select("sketch", "salt", "b", F.coalesce("least", "b").alias("least"), F.coalesce("degree", F.lit(0)).alias("degree"))
+        known = left.join(labels.withColumnRenamed("id", "b").hint("merge"), "b", "left").select("sketch", "salt", "b", "mark", F.coalesce("least", "b").alias("least"), F.coalesce("degree", F.lit(0)).alias("degree"))
         heads = known.groupBy("sketch", F.pmod(F.xxhash64("b"), F.lit(heads_each)).alias("part")).agg(
-            F.max(F.struct("degree", "b", "least")).alias("head"), F.min("least").alias("low"), F.max("least").alias("high"))
+            F.max(F.struct("degree", "b", "least", "mark")).alias("head"), F.min("least").alias("low"), F.max("least").alias("high"))
         heads = heads.groupBy("sketch").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("head").alias("heads")).filter("low < high").select("sketch", "heads").checkpoint()
         if heads.isEmpty():
             return components(links) if late else labels
         met = known.join(_salted(heads).hint("merge"), ["sketch", "salt"])
-        if heads_each == 1:
+        if heads_each == 1:  # only texts that are left can be compared from here on
             texts = texts.join(met.select(F.col("b").alias("id")).distinct(), "id", "left_semi").checkpoint()
-        across = met.select("b", "least", F.explode("heads").alias("head")).filter("least <> head.least").select(F.col("head.b").alias("a"), "b")
+        likely = F.filter("heads", lambda head: (head["least"] != F.col("least")) & _alike(head["mark"], F.col("mark")))
+        across = met.select("b", F.explode(likely).alias("head")).select(F.col("head.b").alias("a"), "b")
         pairs = _pairs(across).join(tested.hint("merge"), ["a", "b"], "left_anti").checkpoint()
-        left = met.filter(~F.exists("heads", lambda h: h["b"] == F.col("b"))).select("sketch", "salt", "b").checkpoint()
+        left = met.filter(~F.exists("heads", lambda h: h["b"] == F.col("b"))).select("sketch", "salt", "b", "mark").checkpoint()
         new = _verified(pairs, texts).checkpoint()
         tested = tested.union(pairs)
         if found := new.count():
@@ -232,12 +257,15 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch.column("text")):
-                found, some = sketches(part)
+                found, some, sizes = sketches(part)
+                marks = np.ascontiguousarray(found.astype(np.uint8)).view(np.int64)
                 ids = batch.column("id").slice(part.first, len(part.offsets) - 1).take(pa.array(some, pa.int64()))
-                values = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * SKETCHES), pa.array(found.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([ids, values], names=["b", "sketches"])
+                keys = np.ascontiguousarray(np.stack([arrays.mix(found[:, i] * U64(31) + found[:, j], k) for k, (i, j) in enumerate(MEETINGS)], axis=1))
+                values = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * len(MEETINGS)), pa.array(keys.ravel().view(np.int64)))
+                mark = pa.StructArray.from_arrays([pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(sizes.astype(np.int64))], names=["left", "right", "n"])
+                yield pa.RecordBatch.from_arrays([ids, values, mark], names=["b", "meetings", "mark"])
 
-    sketched = numbered.filter("id is not null").select("id", "text").mapInArrow(sketch, "b long, sketches array<long>").dropDuplicates(["b"]).checkpoint()
+    sketched = numbered.filter("id is not null").select("id", "text").mapInArrow(sketch, "b long, meetings array<long>, mark struct<left: long, right: long, n: long>").dropDuplicates(["b"]).checkpoint()
     texts = numbered.filter("id is not null").groupBy("id").agg(F.first("text").alias("text"))
     labels = _linked(sketched, texts).select("id", "least")
     first = F.min(F.struct(F.col("doc").getField(key).alias("key"), "row")).alias("first")
