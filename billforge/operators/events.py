@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billforge.functions import jsonx
+from billforge.functions.amounts import to_amount
 from billforge.functions.crypto import hmac_sha256_hex
-from billforge.functions.timefmt import iso_ms
+from billforge.functions.timefmt import iso_ms, parse_iso_ms
 from billforge.operators.common import broadcast_if_small, distinct_rows, global_rank, stable_id
 
 GRANTED = "billing.entitlement.granted"
@@ -218,3 +219,39 @@ def outbox_consistency(entitlements: DataFrame, outbox: DataFrame) -> DataFrame:
     finding = F.when(F.col("events").isNull(), "missing_event").when(F.col("_want").isNull(), "orphan_event")
     return j.select("topic", "key", finding.alias("finding"),
                     F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")).where(F.col("finding").isNotNull())
+
+
+@dataclass
+class RebuiltGrants:
+    grants: DataFrame
+    quarantined: DataFrame   # outbox rows that are no readable entitlement event
+
+
+def rebuild_grants(outbox: DataFrame, erased: DataFrame) -> RebuiltGrants:
+    """The grants that the event log alone tells of.
+
+    Events may be stored in any order and more than once: per key, the earliest
+    granted and the earliest revoked event count. What is missing or malformed in
+    a payload is null. ``erased`` (``match_subject``) lists the subjects of erased
+    people, whose events may still be in the log; their grants stay away."""
+    v = jsonx.parse(F.col("payload"))
+    readable = F.col("topic").isin(GRANTED, REVOKED) & jsonx.is_object(v)
+    first = F.struct("occurred_at", "id")
+    events = outbox.where(readable).groupBy("key").agg(*[
+        F.min_by(F.struct("payload"), F.when(F.col("topic") == topic, first)).alias(name) for topic, name in ((GRANTED, "g"), (REVOKED, "r"))])
+    events = events.withColumns({name: jsonx.parse(F.col(f"{name}.payload")) for name in ("g", "r")})
+
+    def field(event: str, name: str) -> Column:
+        return jsonx.as_string(jsonx.at(F.col(event), f"$.{name}"))
+
+    def either(name: str) -> Column:
+        return F.when(F.col("g").isNotNull(), field("g", name)).otherwise(field("r", name))
+
+    grants = events.select(
+        F.col("key").alias("entitlement_id"), either("subject").alias("subject"), either("sku").alias("sku"), either("scope").alias("scope"),
+        field("g", "source").alias("source"), to_amount(field("g", "quantity")).alias("quantity"),
+        parse_iso_ms(field("g", "grantedAt")).alias("granted_at"), parse_iso_ms(field("g", "expiresAt")).alias("expires_at"),
+        parse_iso_ms(field("r", "revokedAt")).alias("revoked_at"), field("r", "reason").alias("revoked_reason"))
+    gone = broadcast_if_small(erased.select(F.col("match_subject").alias("subject")).distinct())
+    return RebuiltGrants(grants=grants.join(gone, "subject", "left_anti").select(*grants.columns),
+                         quarantined=outbox.where(~F.coalesce(readable, F.lit(False))))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billforge.functions import jsonx
@@ -214,3 +214,61 @@ def run_daily_close(purchases: DataFrame, invoices: DataFrame, feed_replies: Dat
     report = report.select("resolved", "posted", "skipped", "deferred",
                            (F.coalesce(usable, F.lit(0)) == 0).alias("halted"))
     return DailyClose(days=days, postings=postings, report=report)
+
+
+def _usable_hours(feed_replies: DataFrame, now: Column) -> DataFrame:
+    """For each UTC day up to ``now``, the first full hour from its start on at which
+    the policy in force is usable, and its rate (``closed_at``, ``recycle_bps``).
+
+    A reply is in force until the next one. The replies are a small feed, and the
+    last window has one row for each calendar day."""
+    hour, last_hour = F.expr("interval 1 hour"), F.date_trunc("HOUR", now)
+    replies = screen_recycle_policies(feed_replies).where(F.col("observed_at") <= now)
+    replies = first_per_key(replies, ["observed_at"], [F.col("reply_id").desc()])
+    following = F.lead("observed_at").over(Window.orderBy("observed_at"))
+    from_hour = F.date_trunc("HOUR", "observed_at")
+    spans = replies.withColumn("until", following).where(F.col("outcome") == "ok").select(
+        F.when(from_hour == F.col("observed_at"), from_hour).otherwise(from_hour + hour).alias("first"),
+        F.coalesce(F.date_trunc("HOUR", F.col("until") - F.expr("interval 1 microsecond")), last_hour).alias("last"), "recycle_bps")
+    spans = spans.where(F.col("first") <= F.col("last"))
+    days = spans.select("first", "recycle_bps", F.explode(F.sequence(utc_day(F.col("first")), utc_day(F.col("last")), F.expr("interval 1 day"))).alias("day"))
+    first = days.groupBy("day").agg(F.min(F.struct(F.greatest("first", "day").alias("closed_at"), "recycle_bps")).alias("close"))
+    calendar = spans.agg(F.min("first").alias("from")).where("`from` is not null").select(F.explode(F.sequence(
+        F.least(utc_day(F.col("from")), utc_day(now)), utc_day(now), F.expr("interval 1 day"))).alias("day"))
+    onwards = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (calendar.join(first, "day", "left").withColumn("close", F.min("close").over(onwards))
+            .where(F.col("close").isNotNull()).select("day", "close.closed_at", "close.recycle_bps"))
+
+
+def replay_daily_closes(purchases: DataFrame, invoices: DataFrame, feed_replies: DataFrame, upstream_calls: DataFrame,
+                        now: Column, closed: DataFrame | None = None) -> DataFrame:
+    """The closed days that a close run on every full hour up to ``now`` leaves behind.
+
+    Each day is closed once, at the first hour after it at which the policy in
+    force is usable, and at that policy's rate. Days before the first usable
+    policy wait for it. A day's transfer is posted once the ledger has taken it.
+
+    ``closed`` holds days stored earlier. They keep their amounts and rates; the
+    pending ones are settled, whatever the policy."""
+    basis = basis_with_counts(purchases, invoices)
+    usable = _usable_hours(feed_replies, now)
+    yesterday = utc_day(now) - F.expr("interval 1 day")
+    first = basis.where(F.col("gross_rows") > 0).groupBy("asset_code").agg(F.min("period_start").alias("first"))
+    days = first.where(F.col("first") <= yesterday).select(
+        "asset_code", F.explode(F.sequence("first", yesterday, F.expr("interval 1 day"))).alias("period_start"))
+    earliest = usable.agg(F.min("day")).scalar()
+    days = days.withColumn("day", F.greatest(F.col("period_start") + F.expr("interval 1 day"), earliest)).join(usable, "day")
+    if closed is not None:
+        days = days.join(closed.select("asset_code", "period_start"), ["asset_code", "period_start"], "left_anti")
+    days = days.join(basis, ["asset_code", "period_start"], "left")
+    gross, refunded = (F.coalesce(F.col(c), lit_amount(0)) for c in ("gross_wei", "refunded_wei"))
+    days = days.select("asset_code", "period_start", "closed_at", gross.alias("gross_wei"), refunded.alias("refunded_wei"), "recycle_bps",
+                       recycle_amount(gross, refunded, F.col("recycle_bps")).alias("amount_wei"))
+    if closed is not None:
+        days = days.unionByName(closed.select(*days.columns))
+    posted = upstream_calls.where((F.col("service") == "ledger") & (F.col("outcome") == "posted") & (F.col("attempted_at") <= now)
+                                  & F.startswith(F.col("call_key"), F.lit("billing:engagement-recycle:")))
+    posted = posted.groupBy(F.col("call_key").alias("ledger_key")).agg(F.min(F.struct("attempted_at", "call_id", "entry_id")).alias("call"))
+    j = days.withColumn("ledger_key", recycle_ledger_key(F.col("asset_code"), F.col("period_start"))).join(posted, "ledger_key", "left")
+    status = F.when(F.col("amount_wei") == 0, "skipped").when(F.col("call").isNotNull(), "posted").otherwise("pending")
+    return j.select(*days.columns, status.alias("status"), F.when(status == "posted", F.col("call.entry_id")).alias("journal_entry_id"))

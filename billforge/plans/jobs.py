@@ -25,7 +25,7 @@ from billforge.operators import refunds as rfd
 from billforge.operators import subscriptions as sub
 from billforge.operators import requests as req
 from billforge.operators.common import lit_ts, materialize
-from billforge.plans.settings import CLOSE_NOW, DEFAULT_AT, inbound_secrets, signing_secret
+from billforge.plans.settings import CLOSE_NOW, DEFAULT_AT, FORECAST_UNTIL, inbound_secrets, signing_secret
 from billforge.session import require_utc
 from billforge.sources import Tables, publish_outputs, read_published
 from billforge.sources import wire
@@ -301,6 +301,12 @@ def recycle_postings(spark: SparkSession, tables_dir: str, now: str = CLOSE_NOW)
     return jrn.transfer_postings(rcy.close_periods(t.purchases, t.invoices, t.feed_replies, lit_ts(now)))
 
 
+def replay_daily_closes(spark: SparkSession, tables_dir: str, now: str = DEFAULT_AT) -> DataFrame:
+    """Every closed day as the hourly close left it, at the policy in force then."""
+    t = _tables(spark, tables_dir)
+    return rcy.replay_daily_closes(t.purchases, t.invoices, t.feed_replies, t.upstream_calls, lit_ts(now))
+
+
 # ---------------------------------------------------------------- subscriptions
 
 def list_subscriptions(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
@@ -357,6 +363,12 @@ def catch_up_renewals(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT
     return sub.catch_up_renewals(t.subscriptions, t.prices, t.products, t.upstream_calls, lit_ts(at)).result
 
 
+def renewal_forecast(spark: SparkSession, tables_dir: str, until: str = FORECAST_UNTIL) -> DataFrame:
+    """Renewal charges falling due per day and asset up to ``until``."""
+    t = _tables(spark, tables_dir)
+    return sub.renewal_forecast(t.subscriptions, t.prices, lit_ts(until))[0]
+
+
 # ---------------------------------------------------------------- usage, invoices, payouts
 
 def record_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,6 +476,22 @@ def erase_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_id", "seq", "subject", "status", "destination_wallet_id", "net", "cancelled")
 
 
+def erase_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored request claims of erased people's purchases, which are deleted."""
+    return _erasure_run(spark, tables_dir)[3].claims
+
+
+def rebuild_grants_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every grant as the event log alone tells it, without those of erased people."""
+    return _rebuilt_grants(spark, tables_dir).grants
+
+
+def _rebuilt_grants(spark: SparkSession, tables_dir: str) -> evt.RebuiltGrants:
+    t = _tables(spark, tables_dir)
+    triaged = ers.triage_inbound(req.inbound_events(t.request_log), inbound_secrets(spark))
+    return evt.rebuild_grants(t.outbox, ers.erasures(ers.inbox_dedupe(triaged)))
+
+
 def erasure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per processed erasure event, keyed by event id."""
     _, _, deduped, done = _erasure_run(spark, tables_dir)
@@ -782,13 +810,46 @@ def publish_daily_close(spark: SparkSession, tables_dir: str, out_dir: str, run_
                                    "report": c.report}, out_dir, run_id)
 
 
+def publish_close_replay(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, now: str = DEFAULT_AT) -> str:
+    """Bring the stored history of closed days up to ``now``: pending days are
+    settled, missing ones added, none restated. Written with the transfer
+    postings of all posted days."""
+    t = _tables(spark, tables_dir)
+    days = materialize(rcy.replay_daily_closes(t.purchases, t.invoices, t.feed_replies, t.upstream_calls, lit_ts(now),
+                                               closed=read_published(spark, out_dir, "closed_days", besides=run_id)))
+    return publish_outputs(spark, {"closed_days": days, "journal_postings": jrn.transfer_postings(days.where(F.col("status") == "posted"))},
+                           out_dir, run_id)
+
+
+def publish_forecast(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str, until: str = FORECAST_UNTIL) -> str:
+    """Write the renewal forecast and the subscriptions that it leaves out together."""
+    t = _tables(spark, tables_dir)
+    forecast, quarantined = sub.renewal_forecast(t.subscriptions, t.prices, lit_ts(until))
+    return publish_outputs(spark, {"forecast": forecast, "quarantine": quarantined}, out_dir, run_id)
+
+
+def publish_rebuilt_grants(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Write the grants rebuilt from the event log and its unreadable events together."""
+    r = _rebuilt_grants(spark, tables_dir)
+    return publish_outputs(spark, {"entitlements": r.grants, "quarantine": r.quarantined}, out_dir, run_id)
+
+
+def publish_revocations(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
+    """Apply revoke commands without refunds; writes the updated grants and their revoked events together."""
+    t = _tables(spark, tables_dir)
+    r = rfd.apply_refunds(req.revoke_commands(t.request_log), t.entitlements, None, None, refunds=False)
+    return publish_outputs(spark, {"commands": r.result, "entitlements": r.entitlements, "outbox": r.events}, out_dir, run_id)
+
+
 def publish_erasure_run(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
     """Erase verified deletion events; writes the inbox and every erased table
     together, so no reader sees an inbox mark without its erasure."""
     _, _, deduped, done = _erasure_run(spark, tables_dir)
     inbox = deduped.where(F.col("status") == "processed").select(
         F.lit("identity.user.deleted").alias("topic"), "event_id", F.col("received_at"))
-    return publish_outputs(spark, {"inbox": inbox, "entitlements": done.entitlements_after,
+    claims = _tables(spark, tables_dir).purchases.dropDuplicates(["id"]).select(F.col("id").alias("purchase_id"), "idempotency_key")
+    claims = claims.join(done.claims.select("purchase_id"), "purchase_id", "left_anti")
+    return publish_outputs(spark, {"inbox": inbox, "idempotency_keys": claims, "entitlements": done.entitlements_after,
                                    "usage_records": done.usage_after, "purchases": done.purchases_after,
                                    "invoices": done.invoices_after, "subscriptions": done.subscriptions_after,
                                    "payouts": done.payouts_after}, out_dir, run_id)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 DEFAULT_AT = "2026-07-01T00:00:00Z"
+FORECAST_UNTIL = "2026-12-31T00:00:00Z"
 # The daily close reads the fee-recycle policy in force at ``now``. In the
 # sample exports the last policy reply before DEFAULT_AT has a bad ceiling, so
 # a close at DEFAULT_AT halts by design; the close jobs default to an instant

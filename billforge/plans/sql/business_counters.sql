@@ -328,7 +328,7 @@ answers AS (
 o AS (
   SELECT p.*, a.outcome AS answer, a.entry_id AS answer_entry,
     CASE WHEN coalesce(p.cancel_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00', false) THEN 'cancelled'
-         WHEN p.charge IS NULL THEN 'invalid'
+         WHEN p.charge IS NULL OR p.u IS NULL OR p.u NOT IN ('day', 'week', 'month', 'year') OR coalesce(p.n, 0) < 1 THEN 'invalid'
          WHEN a.outcome = 'posted' THEN 'renewed'
          WHEN a.outcome = 'insufficient_funds' THEN 'past_due'
          ELSE 'deferred' END AS outcome,

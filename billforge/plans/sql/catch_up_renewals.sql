@@ -29,8 +29,7 @@ passes(id, status, cps, cpe, cancel_at, u, n, chargeable, renewals, last_outcome
   FROM passes p, LATERAL (
     SELECT CASE
       WHEN coalesce(p.cancel_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00', false) THEN 'cancelled'
-      WHEN NOT p.chargeable THEN 'invalid'
-      WHEN a.outcome = 'posted' AND (p.u IS NULL OR coalesce(p.n, 0) < 1) THEN 'invalid'
+      WHEN NOT p.chargeable OR p.u IS NULL OR p.u NOT IN ('day', 'week', 'month', 'year') OR coalesce(p.n, 0) < 1 THEN 'invalid'
          WHEN a.outcome = 'posted' THEN 'renewed'
       WHEN a.outcome = 'insufficient_funds' THEN 'past_due'
       ELSE 'deferred' END AS outcome
