@@ -565,7 +565,7 @@ def export_wire_json(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT)
     return (wire.entitlements_wire(ent.grants(t.entitlements), lit_ts(at))
             .unionByName(wire.subscriptions_wire(t.subscriptions))
             .unionByName(wire.payouts_wire(payouts))
-            .unionByName(wire.catalogue_wire(cat.catalogue_list(t.products, t.prices))))
+            .unionByName(wire.catalogue_wire(cat.catalogue_list(t.products, t.prices), t.products)))
 
 
 def reconcile_journal(spark: SparkSession, tables_dir: str) -> DataFrame:

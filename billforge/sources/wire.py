@@ -52,15 +52,20 @@ def payouts_wire(payouts: DataFrame) -> DataFrame:
         .alias("json"))
 
 
-def catalogue_wire(catalogue: DataFrame) -> DataFrame:
+def catalogue_wire(catalogue: DataFrame, products: DataFrame) -> DataFrame:
+    """Listed products with their prices and, from ``products``, their metadata."""
+    from billforge.operators.common import broadcast_if_small
+    from billforge.operators.events import metadata_text, with_field
+    metadata = products.select(F.col("id").alias("product_id"), metadata_text(F.col("metadata")).alias("metadata"))
     prices = F.transform("prices", lambda p: F.struct(
         p["price_id"].alias("id"), p["asset_code"].alias("assetCode"),
         p["unit_amount"].cast("string").alias("unitAmount"), p["interval_unit"].alias("interval"),
         p["interval_count"].alias("intervalCount")))
-    return catalogue.select(F.lit("product").alias("kind"), F.col("product_id").alias("id"), to_wire(
+    listed = catalogue.join(broadcast_if_small(metadata), "product_id")
+    return listed.select(F.lit("product").alias("kind"), F.col("product_id").alias("id"), with_field(to_wire(
         F.col("product_id").alias("id"), F.col("sku").alias("sku"), F.col("name").alias("name"),
         F.col("kind").alias("kind"), F.col("scope_kind").alias("scopeKind"),
-        F.col("entitlement_days").alias("entitlementDays"), prices.alias("prices")).alias("json"))
+        F.col("entitlement_days").alias("entitlementDays"), prices.alias("prices")), "metadata", F.col("metadata")).alias("json"))
 
 
 def write_json_lines(df: DataFrame, out_dir: str) -> None:
