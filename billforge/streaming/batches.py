@@ -67,17 +67,23 @@ def write_batch(spark: SparkSession, out_dir: str, batch_id: int, outputs: dict[
     fs.create(marker, True).close()
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now, batch by batch, then stop."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    """Process everything available now, batch by batch, then stop.
+
+    State lies in RocksDB on the executors' disks and is saved with the
+    checkpoint as changes, so it may outgrow memory. A stream takes the setting
+    when it starts; the session keeps its own."""
+    conf, own = stream.sparkSession.conf, stream.sparkSession.conf.get(STATE_STORE[0], None)
+    conf.set(*STATE_STORE)
+    try:
+        q = (stream.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE[0], own) if own else conf.unset(STATE_STORE[0])
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-
-
-def remove_batch_table(spark: SparkSession, out_dir: str, batch_id: int, table: str) -> None:
-    """Delete one table of a batch folder written earlier in this same run."""
-    fs, path = _hadoop_fs(spark, f"{out_dir}/batch={batch_id}/{table}")
-    if fs.exists(path):
-        fs.delete(path, True)

@@ -198,6 +198,45 @@ def test_erasure_stream_keeps_results_across_restarts(spark, tiny_dir, scratch):
     assert rows_of(streams.stream_erasure(spark, tiny_dir, source=source, state_dir=state)) == whole
 
 
+def test_deletion_files_erase_on_read_and_name_nobody(spark, tiny_dir, scratch):
+    from billforge.plans import jobs
+    from billforge.sources import read_published
+    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
+    log = read_table(spark, tiny_dir, "request_log")
+    flat = _split(spark, log, os.path.join(scratch, "parts"), 2, ["received_at", "seq"])
+    source = os.path.join(scratch, "in")
+    for name in (0, 1):  # a restart between the two files
+        _arrive(flat, source, [(name, name)])
+        streams.stream_erasure(spark, tiny_dir, source=source, state_dir=state)
+    jobs.publish_erasure_run(spark, tiny_dir, os.path.join(scratch, "batch"), "1")
+    streams.compact_erasures(spark, tiny_dir, state, out, "1")
+    for name, table_now in streams.erased_tables(spark, tiny_dir, state).items():
+        want = rows_of(read_published(spark, os.path.join(scratch, "batch"), name))
+        assert rows_of(table_now) == want == rows_of(read_published(spark, out, name))
+    named = jobs._erasure_run(spark, tiny_dir)[2].where("status = 'processed'").select("user_id").distinct()
+    users = {r.user_id for r in named.collect()}
+    assert users
+    kept = [str(r) for table_name in ("result", "inbox", "deletions") for r in spark.read.parquet(f"{state}/batch=*/{table_name}").collect()]
+    assert not [u for u in users if any(u in row for row in kept)]
+
+
+def test_usage_stream_stores_a_key_once_in_any_batch(spark, tiny_dir, scratch):
+    """Readings made up for the test."""
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+
+    def reading(i, minute, key=None, quantity="1"):
+        return {"id": i, "created_at": datetime(2026, 1, 1, 0, minute), "idempotency_key": key, "quantity": quantity, "meter": "m"}
+
+    batches = [[reading(1, 0, "a", "bad"), reading(3, 2, "a"), reading(2, 1, "a"), reading(4, 3)],
+               [reading(5, 4, "a"), reading(6, 5, "b"), reading(4, 3), reading(7, 6), reading(1, 0, "a", "bad")],
+               [reading(8, 7, "b"), reading(9, 8, "c"), reading(10, 8, "c"), reading(11, 9, "id:4")]]
+    for n, rows in enumerate(batches):
+        _write(spark, "usage_records", source, n, rows)
+        found = streams.stream_usage(spark, tiny_dir, source=source, state_dir=state)
+    assert sorted(r.id for r in found.collect()) == [2, 4, 6, 7, 9, 11]
+    assert [r.id for r in read_batches(spark, state, "quarantined", "id long").collect()] == [1]
+
+
 def _write(spark, table, folder, number, rows):
     schema = spark.createDataFrame([], RAW_SCHEMAS[table]).schema
     part = os.path.join(folder, "..", f"{table}-{number}")
