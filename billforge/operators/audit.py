@@ -177,10 +177,3 @@ def ingest_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], D
                 casts.append(F.col(c))
         typed[name] = good.select(*casts)
     return typed, quarantine
-
-
-def write_ingested(typed: dict[str, DataFrame], quarantine: DataFrame, out_dir: str) -> None:
-    """Write each typed table and the quarantine as Parquet under ``out_dir``."""
-    for name, df in typed.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/_quarantine")

@@ -118,15 +118,16 @@ class UsageBilling:
 def bill_usage(stored: DataFrame, subscriptions: DataFrame, until: Column, unit_amount: int = 1,
                asset_code: str = "EMBER") -> UsageBilling:
     """Invoice each subscription's unbilled readings up to ``until``: one invoice
-    per subscription with one line per meter, and stamp the readings."""
+    per subscription with one line per meter, and stamp the readings.
+
+    Readings are summed per subscription and meter before they meet their
+    subscription; those of a subscription that isn't stored stay unbilled."""
     subs = subscriptions.select(F.col("id").alias("subscription_id"), F.col("subject").alias("sub_subject"))
-    due = (stored.where(F.col("subscription_id").isNotNull() & F.col("invoice_id").isNull()
-                        & (F.col("occurred_at") <= until))
-           .join(subs, "subscription_id"))
+    due = F.coalesce(F.col("subscription_id").isNotNull() & F.col("invoice_id").isNull() & (F.col("occurred_at") <= until), F.lit(False))
     inv_id = stable_id(F.col("subscription_id"), until.cast("string"), namespace="usage-invoice")
-    per_meter = due.groupBy("subscription_id", "sub_subject", "meter").agg(
+    per_meter = stored.where(due).groupBy("subscription_id", "meter").agg(
         F.try_sum("quantity").cast(MONEY).alias("quantity"), F.count("*").alias("readings"),
-        F.min("occurred_at").alias("first_at"))
+        F.min("occurred_at").alias("first_at")).join(subs, "subscription_id")
     unit = F.lit(str(unit_amount)).cast(MONEY)
     per_meter = per_meter.withColumn("amount", times(F.col("quantity"), unit))
     summary = per_meter.groupBy("subscription_id", F.col("sub_subject").alias("subject")).agg(
@@ -143,10 +144,9 @@ def bill_usage(stored: DataFrame, subscriptions: DataFrame, until: Column, unit_
             (i + 1).cast("bigint").alias("id"), x["meter"].alias("description"),
             x["quantity"].cast("string").alias("quantity"), unit.cast("string").alias("unit_amount")))
         .alias("lines"))
-    billed = due.select("id", inv_id.alias("_new_invoice"))
-    stamped = (stored.join(billed, "id", "left")
-               .withColumn("invoice_id", F.coalesce(F.col("invoice_id"), F.col("_new_invoice")))
-               .drop("_new_invoice"))
+    known = subs.select("subscription_id", F.lit(True).alias("_known"))
+    stamped = stored.join(known, "subscription_id", "left").select(*[
+        F.when(due & F.col("_known"), inv_id).otherwise(F.col(c)).alias(c) if c == "invoice_id" else F.col(c) for c in stored.columns])
     return UsageBilling(summary=summary.select("subscription_id", "subject", "period_end", "meters",
                                                "readings", "total"),
                         invoices=invoices, stamped=stamped)

@@ -73,43 +73,16 @@ def transfer_postings(closed: DataFrame) -> DataFrame:
         "account_purpose", "account_type", "asset_code", "amount", "metadata")
 
 
-def reconcile_journal(postings: DataFrame, billing_entries: DataFrame) -> DataFrame:
-    """Findings between journal postings and billing rows.
-
-    ``postings``: entry_id, direction, asset_code, amount (one row per leg).
-    ``billing_entries``: entry_id, source_table, source_id, asset_code, amount.
-    Findings: ``unbalanced`` (debits differ from credits for an asset),
-    ``missing_entry`` (billing row whose entry has no postings),
-    ``orphan_entry`` (entry no billing row names), ``amount_mismatch``.
-    """
-    signed = F.when(F.col("direction") == "debit", F.col("amount")).otherwise(-F.col("amount"))
-    per_entry = postings.groupBy("entry_id", "asset_code").agg(
-        F.sum(signed).alias("net"),
-        F.sum(F.when(F.col("direction") == "debit", F.col("amount"))).alias("debits"))
-    unbalanced = per_entry.where(F.col("net") != 0).select(
-        "entry_id", F.lit(None).cast("string").alias("source_table"), F.lit(None).cast("string").alias("source_id"),
-        F.lit("unbalanced").alias("finding"))
-    b = billing_entries.alias("b")
-    e = per_entry.select("entry_id", F.col("asset_code").alias("p_asset"), "debits").alias("e")
-    j = b.join(e, "entry_id", "full_outer")
-    missing = j.where(F.col("p_asset").isNull()).select(
-        "entry_id", "source_table", "source_id", F.lit("missing_entry").alias("finding"))
-    orphan = j.where(F.col("source_table").isNull()).select(
-        "entry_id", "source_table", "source_id", F.lit("orphan_entry").alias("finding"))
-    mismatch = j.where(F.col("source_table").isNotNull() & F.col("p_asset").isNotNull()
-                       & ((F.col("asset_code") != F.col("p_asset")) | (F.col("amount") != F.col("debits")))).select(
-        "entry_id", "source_table", "source_id", F.lit("amount_mismatch").alias("finding"))
-    return unbalanced.unionByName(missing).unionByName(orphan).unionByName(mismatch)
-
-
 def reconcile_ledger(postings: DataFrame, billing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Findings between our postings, billing rows and the ledger's posted entries.
 
     ``postings``: entry_id, direction, asset_code, amount. ``billing``:
-    entry_id, source_table, source_id. ``ledger``: entry_id, call_key.
+    entry_id, source_table, source_id, amount, charged (what the ledger was
+    asked to post, null if unknown). ``ledger``: entry_id, call_key.
     Findings: ``unbalanced`` (debits differ from credits for an asset),
     ``missing_entry`` (a billing row names an entry the ledger never posted),
-    ``orphan_entry`` (a posted entry no billing row names).
+    ``orphan_entry`` (a posted entry no billing row names), ``amount_mismatch``
+    (a posted entry moved another amount than its billing row states).
     """
     signed = F.when(F.col("direction") == "debit", F.col("amount")).otherwise(-F.col("amount"))
     unbalanced = (postings.groupBy("entry_id", "asset_code").agg(F.sum(signed).alias("net"))
@@ -123,4 +96,6 @@ def reconcile_ledger(postings: DataFrame, billing: DataFrame, ledger: DataFrame)
     orphan = ledger.join(b.select("entry_id").distinct(), "entry_id", "left_anti").select(
         "entry_id", F.lit("ledger").alias("source_table"), F.col("call_key").alias("source_id"),
         F.lit("orphan_entry").alias("finding"))
-    return unbalanced.unionByName(missing).unionByName(orphan)
+    mismatch = b.where(F.col("charged").isNotNull() & ~F.col("charged").eqNullSafe(F.col("amount"))).join(
+        posted, "entry_id", "left_semi").select("entry_id", "source_table", "source_id", F.lit("amount_mismatch").alias("finding"))
+    return unbalanced.unionByName(missing).unionByName(orphan).unionByName(mismatch)

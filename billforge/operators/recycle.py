@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from billforge.functions import jsonx
 from billforge.functions.amounts import MONEY, floordiv, is_amount, lit_amount, minus, times, to_amount
 from billforge.functions.timefmt import iso_ms, utc_day
-from billforge.operators.common import distinct_rows, first_per_key, number_within, top_k
+from billforge.operators.common import broadcast_if_small, distinct_rows, first_per_key, number_within, top_k
 from billforge.operators.invoicing import invoice_totals
 
 BPS_CEILING = 2500
@@ -31,25 +31,46 @@ def period_basis(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     return basis_with_counts(purchases, invoices).drop("gross_rows")
 
 
-def basis_with_counts(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
-    """``period_basis`` plus ``gross_rows``, the number of sales and journalled
-    invoices counted on the day (zero on a day with refunds only)."""
+def _basis_rows(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Every sale, refund and journalled subscription invoice that counts as revenue, at its own instant ``at``."""
     p = distinct_rows(purchases, "id").where(is_amount(F.col("amount")))
+    nothing, none = F.lit(0).cast(MONEY), F.lit(None).cast("string").alias("subscription_id")
     amount = to_amount(F.col("amount"))
-    gross = p.select("asset_code", utc_day(F.col("created_at")).alias("period_start"),
-                     amount.alias("gross"), F.lit(0).cast(MONEY).alias("refunded"), F.lit(1).alias("g"))
+    sales = p.select(F.lit("sale").alias("kind"), "asset_code", F.col("created_at").alias("at"), amount.alias("gross"),
+                     nothing.alias("refunded"), "product_id", none)
     refunds = p.where(F.col("refunded_at").isNotNull()).select(
-        "asset_code", utc_day(F.col("refunded_at")).alias("period_start"),
-        F.lit(0).cast(MONEY).alias("gross"), amount.alias("refunded"), F.lit(0).alias("g"))
-    inv = invoice_totals(invoices.where(F.col("subscription_id").isNotNull()
-                                        & F.col("journal_entry_id").isNotNull()))
+        F.lit("refund").alias("kind"), "asset_code", F.col("refunded_at").alias("at"), nothing.alias("gross"),
+        amount.alias("refunded"), "product_id", none)
+    inv = invoice_totals(invoices.where(F.col("subscription_id").isNotNull() & F.col("journal_entry_id").isNotNull()))
     inv = inv.where(F.col("outcome") == "ok").select(
-        "asset_code", utc_day(F.col("created_at")).alias("period_start"),
-        F.col("total").alias("gross"), F.lit(0).cast(MONEY).alias("refunded"), F.lit(1).alias("g"))
-    return (gross.unionByName(refunds).unionByName(inv)
-            .groupBy("asset_code", "period_start")
+        F.lit("invoice").alias("kind"), "asset_code", F.col("created_at").alias("at"), F.col("total").alias("gross"),
+        nothing.alias("refunded"), F.lit(None).cast("string").alias("product_id"), "subscription_id")
+    return sales.unionByName(refunds).unionByName(inv)
+
+
+def basis_with_counts(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
+    """``period_basis`` plus ``gross_rows``, the number of sales and journalled
+    invoices counted on the day (zero on a day with refunds only)."""
+    return (_basis_rows(purchases, invoices).groupBy("asset_code", utc_day(F.col("at")).alias("period_start"))
             .agg(F.try_sum("gross").cast(MONEY).alias("gross_wei"), F.try_sum("refunded").cast(MONEY).alias("refunded_wei"),
-                 F.sum("g").alias("gross_rows")))
+                 F.count_if(F.col("kind") != "refund").alias("gross_rows")))
+
+
+def product_revenue(purchases: DataFrame, invoices: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
+    """The daily basis by UTC month and product. An invoice belongs to its
+    subscription's product, or to ``unknown`` if that subscription isn't stored."""
+    rows = _basis_rows(purchases, invoices)
+    owner = subscriptions.select(F.col("id").alias("subscription_id"), F.struct(F.col("product_id").alias("id")).alias("_of"))
+    billed = rows.where(F.col("kind") == "invoice").join(owner, "subscription_id", "left").withColumn(
+        "product_id", F.when(F.col("_of").isNull(), "unknown").otherwise(F.col("_of.id"))).drop("_of")
+    sums = (rows.where(F.col("kind") != "invoice").unionByName(billed)
+            .groupBy("asset_code", F.date_trunc("MONTH", "at").alias("month"), "product_id")
+            .agg(*[F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("sale", "invoice", "refund")],
+                 *[F.try_sum(c).cast(MONEY).alias(c) for c in ("gross", "refunded")]))
+    skus = products.select(F.col("id").alias("product_id"), "sku")
+    return sums.join(broadcast_if_small(skus), "product_id", "left").select(
+        "asset_code", "month", "product_id", "sku", "sales", "invoices", "refunds", "gross", "refunded",
+        minus(F.col("gross"), F.col("refunded")).alias("net"))
 
 
 def due_periods(basis: DataFrame, now: Column, assets: list[str] | None = None,

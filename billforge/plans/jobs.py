@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billforge.functions.amounts import to_amount
 from billforge.operators import audit as aud
 from billforge.operators import catalogue as cat
 from billforge.operators import entitlements as ent
@@ -22,6 +23,7 @@ from billforge.operators import pricing
 from billforge.operators import purchases as pur
 from billforge.operators import recycle as rcy
 from billforge.operators import refunds as rfd
+from billforge.operators import sales_audit as sla
 from billforge.operators import subscriptions as sub
 from billforge.operators import requests as req
 from billforge.operators.common import lit_ts, materialize
@@ -570,18 +572,20 @@ def export_wire_json(spark: SparkSession, tables_dir: str, at: str = DEFAULT_AT)
 
 def reconcile_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbalanced entries, billing rows whose entry the ledger never posted,
-    posted entries no billing row names, and refund entries without a purchase."""
+    posted entries no billing row names, and posted sales whose stored amount is
+    not the charge that their price and rate give."""
     t = _tables(spark, tables_dir)
     postings = jrn.charge_postings(t.purchases).select("entry_id", "direction", "asset_code", "amount").unionByName(
         jrn.reversal_postings(t.purchases).select("entry_id", "direction", "asset_code", "amount"))
     from billforge.operators.common import distinct_rows
     p = distinct_rows(t.purchases, "id")
-    billing = (p.select("journal_entry_id", F.lit("purchases").alias("source_table"), F.col("id").alias("source_id"))
+    billing = (p.select("journal_entry_id", F.lit("purchases").alias("source_table"), F.col("id").alias("source_id"),
+                        to_amount(F.col("amount")).alias("amount"), sla.right_charge().alias("charged"))
                .unionByName(p.where(F.col("refund_entry_id").isNotNull()).select(
                    F.col("refund_entry_id").alias("journal_entry_id"), F.lit("purchase_refunds").alias("source_table"),
-                   F.col("id").alias("source_id")))
+                   F.col("id").alias("source_id")), allowMissingColumns=True)
                .unionByName(t.invoices.where(F.col("journal_entry_id").isNotNull()).select(
-                   "journal_entry_id", F.lit("invoices").alias("source_table"), F.col("id").alias("source_id")))
+                   "journal_entry_id", F.lit("invoices").alias("source_table"), F.col("id").alias("source_id")), allowMissingColumns=True)
                .withColumnRenamed("journal_entry_id", "entry_id"))
     ledger = (t.upstream_calls.where((F.col("service") == "ledger") & (F.col("outcome") == "posted")
                                      & F.col("entry_id").isNotNull())
@@ -589,6 +593,18 @@ def reconcile_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jrn.reconcile_ledger(postings, billing, ledger)
 
 
+def audit_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales with a wrong price or charge, or whose grants are missing, too many, different or kept after a refund."""
+    t = _tables(spark, tables_dir)
+    return sla.audit_sales(t.purchases, t.prices, t.entitlements)
+
+
+def product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales, recurring invoices, refunds and net per product and asset."""
+    t = _tables(spark, tables_dir)
+    return rcy.product_revenue(t.purchases, t.invoices, t.subscriptions, t.products)
+
+
 def mark_payouts_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payouts moved to paid by posted ledger calls keyed ``billing:payout:<payout id>``."""
     t = _tables(spark, tables_dir)
@@ -606,9 +622,12 @@ def attach_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     invoice; a reading in several periods goes to the earliest."""
     t = _tables(spark, tables_dir)
     stored = inv.record_usage(t.usage_records).stored
-    invs = t.invoices.where(F.col("subscription_id").isNotNull()).select(
-        F.col("id").alias("_invoice"), "subscription_id", "period_start", "period_end")
-    pairs = stored.where(F.col("invoice_id").isNull()).join(invs, "subscription_id").where(
+    # Readings meet only the invoices whose period touches their day.
+    invs = t.invoices.where(F.col("subscription_id").isNotNull() & (F.col("period_start") < F.col("period_end"))).select(
+        F.col("id").alias("_invoice"), "subscription_id", "period_start", "period_end",
+        F.explode(F.sequence(F.date_trunc("DAY", "period_start"), F.date_trunc("DAY", "period_end"), F.expr("interval 1 day"))).alias("_day"))
+    pairs = stored.where(F.col("invoice_id").isNull()).withColumn("_day", F.date_trunc("DAY", "occurred_at")).join(
+        invs, ["subscription_id", "_day"]).where(
         (F.col("occurred_at") >= F.col("period_start")) & (F.col("occurred_at") < F.col("period_end")))
     # A reading inside several invoices' periods goes to the earliest period (then invoice id).
     first = pairs.groupBy("id").agg(F.min(F.struct("period_start", "_invoice")).alias("w"))
@@ -882,7 +901,7 @@ def publish_usage(spark: SparkSession, tables_dir: str, out_dir: str, run_id: st
 def publish_invoices(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> str:
     """Write invoice headers with totals computed from their lines, and the lines
     with their amounts, together."""
-    from billforge.functions.amounts import times, to_amount
+    from billforge.functions.amounts import times
     t = _tables(spark, tables_dir).invoices
     headers = inv.invoice_totals(t).drop("lines")
     lines = t.select(F.col("id").alias("invoice_id"), F.explode("lines").alias("l")).select(
