@@ -26,6 +26,11 @@ MEETINGS = [(i, j) for first in range(0, SKETCHES, 4) for i, j in combinations(r
 #: Texts of the least similarity have fewer than this many sketches in common in
 #: about 2 of 1,000 cases. Only pairs with as many are compared in full.
 IN_COMMON = 3
+#: Bits of a text's outline, and how many of them are equal in texts of the least
+#: similarity, but for 2 of 1,000 cases. Texts like two copies that each differ from
+#: their original by just too much have as many in 2 of 100 cases.
+OUTLINE_BITS, OUTLINE_EQUAL = 512, 441
+OUTLINE = [f"part{i}" for i in range(OUTLINE_BITS // 64)]
 SALTS = 8
 SHARED_BY = 64  # pairs that use one copy of a text
 PAIRS_AT_ONCE = 64  # whose shingles are in memory together
@@ -47,8 +52,26 @@ def _labelled(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds
 
 
-def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order MinHash of some texts, a row of SKETCHES numbers each, which texts have one, and how many shingles.
+def outlines(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """OUTLINE_BITS bits of each text, a row of 64-bit numbers each, that tell how many shingles two texts share.
+
+    Shingles are dealt to as many bins as there are bits. Each bin gives one bit of
+    the smallest shingle in it, 0 if it is empty.
+    """
+    owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    drawn = np.sort(owner << U64(43) | arrays.mix(hashes, SKETCHES + 1) >> U64(21))  # text, bin (9 bits), the rest
+    bins = drawn >> U64(34)
+    least = np.flatnonzero(np.append(True, bins[1:] != bins[:-1])[:len(bins)])
+    ones = bins[least[arrays.mix(drawn[least] & U64(2**43 - 1)) & U64(1) == 1]]
+    at, first = np.unique(ones >> U64(6), return_index=True)
+    out = np.zeros((len(bounds) - 1) * len(OUTLINE), np.uint64)
+    if len(at):
+        out[at.astype(np.int64)] = np.add.reduceat(U64(1) << (ones & U64(63)), first)
+    return out.reshape(-1, len(OUTLINE))
+
+
+def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Order MinHash of some texts, a row of SKETCHES numbers each, which texts have one, how many shingles, and their outlines.
 
     For each random order of all shingles, the smallest SAMPLED ones of a text
     are taken and hashed in the order in which the text has them.
@@ -71,7 +94,7 @@ def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         places.sort(axis=1)
         for i in range(SAMPLED):
             out[:, k] = arrays.mix(out[:, k] * U64(31) + np.append(hashes, U64(0))[places[:, i]], k)
-    return out, some, sizes
+    return out, some, sizes, outlines(hashes, bounds)[some]
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -129,6 +152,11 @@ def _alike(x: Column, y: Column) -> Column:
     return (common >= F.lit(IN_COMMON)) & (F.least(x["n"], y["n"]) >= F.greatest(x["n"], y["n"]) * F.lit(SIMILARITY - 1e-9))
 
 
+def _outlined_alike(x: Column, y: Column) -> Column:
+    """Whether two texts may be similar, by their outlines."""
+    return sum((F.bit_count(x[part].bitwiseXOR(y[part])) for part in OUTLINE), F.lit(0)) <= F.lit(OUTLINE_BITS - OUTLINE_EQUAL)
+
+
 def _ends(members: DataFrame) -> DataFrame:
     """The smallest and the largest text (``low``, ``high``) of each sketch that several texts share, once for each salt."""
     text = F.struct("b", "mark")
@@ -206,28 +234,31 @@ def _linked(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     other. Each round takes more of them, until every two texts with a common
     sketch have been compared or are in one component. Components are found anew
     only after a round with many links; older ones just cause more comparisons.
+    In these rounds outlines tell apart texts that are not quite similar, as in a
+    large group of copies that all differ too much from each other.
     """
     members = sketched.select("b", "mark", F.explode("meetings").alias("sketch")).withColumn("salt", F.pmod("b", F.lit(SALTS)))
     met = members.join(_ends(members), ["sketch", "salt"])
     likely = F.filter(F.array("low", "high"), lambda end: (end["b"] != F.col("b")) & _alike(end["mark"], F.col("mark")))
     tested = _pairs(met.select("b", F.explode(likely).alias("end")).select(F.col("end.b").alias("a"), "b")).checkpoint()
     links = _verified(tested, texts).checkpoint()
-    left = met.filter("n > 3 and b <> low.b and b <> high.b").select("sketch", "salt", "b", "mark").checkpoint()
+    kept = ["sketch", "salt", "b", "mark", "outline"]
+    left = met.filter("n > 3 and b <> low.b and b <> high.b").join(sketched.select("b", "outline").hint("merge"), "b").select(*kept).checkpoint()
     labels, heads_each, late = components(links), 1, False
     while True:
-        known = left.join(labels.withColumnRenamed("id", "b").hint("merge"), "b", "left").select("sketch", "salt", "b", "mark", F.coalesce("least", "b").alias("least"), F.coalesce("degree", F.lit(0)).alias("degree"))
+        known = left.join(labels.withColumnRenamed("id", "b").hint("merge"), "b", "left").select(*kept, F.coalesce("least", "b").alias("least"), F.coalesce("degree", F.lit(0)).alias("degree"))
         heads = known.groupBy("sketch", F.pmod(F.xxhash64("b"), F.lit(heads_each)).alias("part")).agg(
-            F.max(F.struct("degree", "b", "least", "mark")).alias("head"), F.min("least").alias("low"), F.max("least").alias("high"))
+            F.max(F.struct("degree", "b", "least", "mark", "outline")).alias("head"), F.min("least").alias("low"), F.max("least").alias("high"))
         heads = heads.groupBy("sketch").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("head").alias("heads")).filter("low < high").select("sketch", "heads").checkpoint()
         if heads.isEmpty():
             return components(links) if late else labels
         met = known.join(_salted(heads).hint("merge"), ["sketch", "salt"])
         if heads_each == 1:  # only texts that are left can be compared from here on
             texts = texts.join(met.select(F.col("b").alias("id")).distinct(), "id", "left_semi").checkpoint()
-        likely = F.filter("heads", lambda head: (head["least"] != F.col("least")) & _alike(head["mark"], F.col("mark")))
+        likely = F.filter("heads", lambda head: (head["least"] != F.col("least")) & _alike(head["mark"], F.col("mark")) & _outlined_alike(head["outline"], F.col("outline")))
         across = met.select("b", F.explode(likely).alias("head")).select(F.col("head.b").alias("a"), "b")
         pairs = _pairs(across).join(tested.hint("merge"), ["a", "b"], "left_anti").checkpoint()
-        left = met.filter(~F.exists("heads", lambda h: h["b"] == F.col("b"))).select("sketch", "salt", "b", "mark").checkpoint()
+        left = met.filter(~F.exists("heads", lambda h: h["b"] == F.col("b"))).select(*kept).checkpoint()
         new = _verified(pairs, texts).checkpoint()
         tested = tested.union(pairs)
         if found := new.count():
@@ -257,15 +288,17 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch.column("text")):
-                found, some, sizes = sketches(part)
+                found, some, sizes, bits = sketches(part)
                 marks = np.ascontiguousarray(found.astype(np.uint8)).view(np.int64)
                 ids = batch.column("id").slice(part.first, len(part.offsets) - 1).take(pa.array(some, pa.int64()))
                 keys = np.ascontiguousarray(np.stack([arrays.mix(found[:, i] * U64(31) + found[:, j], k) for k, (i, j) in enumerate(MEETINGS)], axis=1))
                 values = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * len(MEETINGS)), pa.array(keys.ravel().view(np.int64)))
                 mark = pa.StructArray.from_arrays([pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(sizes.astype(np.int64))], names=["left", "right", "n"])
-                yield pa.RecordBatch.from_arrays([ids, values, mark], names=["b", "meetings", "mark"])
+                outline = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(column).view(np.int64)) for column in bits.T], names=OUTLINE)
+                yield pa.RecordBatch.from_arrays([ids, values, mark, outline], names=["b", "meetings", "mark", "outline"])
 
-    sketched = numbered.filter("id is not null").select("id", "text").mapInArrow(sketch, "b long, meetings array<long>, mark struct<left: long, right: long, n: long>").dropDuplicates(["b"]).checkpoint()
+    fields = ", ".join(f"{part}: long" for part in OUTLINE)
+    sketched = numbered.filter("id is not null").select("id", "text").mapInArrow(sketch, f"b long, meetings array<long>, mark struct<left: long, right: long, n: long>, outline struct<{fields}>").dropDuplicates(["b"]).checkpoint()
     texts = numbered.filter("id is not null").groupBy("id").agg(F.first("text").alias("text"))
     labels = _linked(sketched, texts).select("id", "least")
     first = F.min(F.struct(F.col("doc").getField(key).alias("key"), "row")).alias("first")

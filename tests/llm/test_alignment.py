@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from billforge.llm import near_dedup
 from billforge.llm.near_dedup import similarity
 
 
@@ -38,3 +39,20 @@ def test_long_texts_take_little_memory():
     b[::20] = 1
     assert similarity(a, b) == pytest.approx(19 / 21, abs=1e-3)
     assert similarity(a, b[::-1].copy()) == 0
+
+
+def test_outlines_tell_similar_texts_from_others():
+    r = np.random.default_rng(5)
+    sizes = (300, 0, 40, 3000, 7)
+
+    def equal_bits(similarity):
+        """Equal bits of the outlines of random shingles and of others that share as many as ``similarity`` asks."""
+        own = [r.integers(0, 2**63, n, dtype=np.uint64) for n in sizes]
+        changed = [np.append(r.integers(0, 2**63, round(len(x) * (1 - similarity) / (1 + similarity)), dtype=np.uint64), x)[:len(x)] for x in own]
+        a, b = (near_dedup.outlines(np.concatenate(x), np.cumsum([0, *map(len, x)])) for x in (own, changed))
+        return near_dedup.OUTLINE_BITS - np.bitwise_count(a ^ b).sum(axis=1)
+
+    assert (equal_bits(1) == near_dedup.OUTLINE_BITS).all()
+    near, far = (np.array([equal_bits(s) for _ in range(300)]) for s in (0.82, 0.6))
+    assert (near >= near_dedup.OUTLINE_EQUAL).mean() > 0.995
+    assert (far[:, 3] >= near_dedup.OUTLINE_EQUAL).mean() < 0.05
