@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -270,3 +270,13 @@ def test_daily_close_stream_emits_each_finished_day_once(spark, scratch):
     _write(spark, "purchases", sales, 9, [sale(2), sale(5)])
     assert run() == [(1, 100, 0), (2, 150, 0), (3, 100, 0), (4, 100, 0)]
     assert run() == [(1, 100, 0), (2, 150, 0), (3, 100, 0), (4, 100, 0)]
+
+
+def test_daily_close_stream_equals_the_basis_of_finished_days(spark, tiny_dir):
+    from billforge.operators.recycle import period_basis
+    from billforge.plans import jobs
+    tables = [read_table(spark, tiny_dir, n) for n in ("purchases", "invoices")]
+    reached = min(t.agg(F.max("created_at")).first()[0] for t in tables) - timedelta(hours=1)
+    finished = period_basis(*tables).where(F.col("period_start") < F.date_trunc("DAY", F.lit(reached)))
+    found = rows_of(jobs.stream_daily_close(spark, tiny_dir))
+    assert found and found == rows_of(finished)
