@@ -6,6 +6,7 @@ import os
 import shutil
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from billforge.operators import entitlements as ent
@@ -14,7 +15,7 @@ from billforge.operators import requests as req
 from billforge.sources import read_table
 from billforge.sources.schemas import RAW_SCHEMAS
 from billforge.streaming import jobs as streams
-from billforge.streaming.batches import read_batches
+from billforge.streaming.batches import published_batches, read_batches
 from tests.helpers import rows_of, table, ts
 
 
@@ -280,3 +281,22 @@ def test_daily_close_stream_equals_the_basis_of_finished_days(spark, tiny_dir):
     finished = period_basis(*tables).where(F.col("period_start") < F.date_trunc("DAY", F.lit(reached)))
     found = rows_of(jobs.stream_daily_close(spark, tiny_dir))
     assert found and found == rows_of(finished)
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, tiny_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name in RAW_SCHEMAS:
+        read_table(spark, tiny_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["stream_usage", "stream_ownership_checks", "stream_expiry", "stream_daily_close",
+                                  "stream_purchases", "stream_relay", "stream_erasure"])
+def test_tables_of_small_files_are_not_streamed_file_by_file(spark, tiny_dir, many_files, scratch, monkeypatch, name):
+    from billforge.plans import jobs
+    monkeypatch.setattr(streams, "work_folder", lambda *_: scratch)
+    found = rows_of(getattr(jobs, name)(spark, many_files))
+    assert published_batches(spark, scratch) == [0]
+    monkeypatch.undo()
+    assert found == rows_of(getattr(jobs, name)(spark, tiny_dir))
