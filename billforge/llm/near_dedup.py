@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billforge.llm import arrays, blocks
+from billforge.llm import arrays, blocks, differences
 from billforge.llm.arrays import U64
 
 SHINGLE_WORDS = 5
@@ -31,10 +31,14 @@ IN_COMMON = 3
 #: their original by just too much have as many in 2 of 100 cases.
 OUTLINE_BITS, OUTLINE_EQUAL = 512, 441
 OUTLINE = [f"part{i}" for i in range(OUTLINE_BITS // 64)]
+#: Bits of a text that tell whether the number of its shingles in each of as many bins is odd.
+ODD_BITS = 1024
 SALTS = 8
 SHARED_BY = 64  # pairs that use one copy of a text
 PAIRS_AT_ONCE = 64  # whose shingles are in memory together
 OFTEN = 16  # places of a shingle in one text from which they are kept as one number
+LARGE = 64  # texts of a sketch from which they are compared by their differences from the usual text
+SAMPLE = 32  # texts of a sketch that tell what is usual
 MORE_HEADS = 32  # times as many texts of a sketch are compared with the others in each further round
 
 
@@ -70,8 +74,20 @@ def outlines(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out.reshape(-1, len(OUTLINE))
 
 
-def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Order MinHash of some texts, a row of SKETCHES numbers each, which texts have one, how many shingles, and their outlines.
+def odd_bins(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """ODD_BITS bits of each text, a row of 64-bit numbers each: at least as many shingles are in only one of two texts as bits differ."""
+    owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    bins, count = np.unique(owner * U64(ODD_BITS) + arrays.mix(hashes, SKETCHES + 2) % U64(ODD_BITS), return_counts=True)
+    ones = bins[count % 2 == 1]
+    at, first = np.unique(ones >> U64(6), return_index=True)
+    out = np.zeros((len(bounds) - 1) * (ODD_BITS // 64), np.uint64)
+    if len(at):
+        out[at.astype(np.int64)] = np.add.reduceat(U64(1) << (ones & U64(63)), first)
+    return out.reshape(-1, ODD_BITS // 64)
+
+
+def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Order MinHash of some texts, a row of SKETCHES numbers each, which texts have one, how many shingles, their outlines and odd bins.
 
     For each random order of all shingles, the smallest SAMPLED ones of a text
     are taken and hashed in the order in which the text has them.
@@ -94,7 +110,7 @@ def sketches(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         places.sort(axis=1)
         for i in range(SAMPLED):
             out[:, k] = arrays.mix(out[:, k] * U64(31) + np.append(hashes, U64(0))[places[:, i]], k)
-    return out, some, sizes, outlines(hashes, bounds)[some]
+    return out, some, sizes, outlines(hashes, bounds)[some], odd_bins(hashes, bounds)[some]
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -157,6 +173,37 @@ def _outlined_alike(x: Column, y: Column) -> Column:
     return sum((F.bit_count(x[part].bitwiseXOR(y[part])) for part in OUTLINE), F.lit(0)) <= F.lit(OUTLINE_BITS - OUTLINE_EQUAL)
 
 
+def _near_enough(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The pairs without those whose texts differ in too many odd bins to be similar."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sketched.select(F.col("b").alias(side), F.col("odd").alias(f"odd_{side}"), F.col("mark.n").alias(f"n_{side}")).hint("merge"), side)
+    apart = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    return pairs.filter(apart <= (F.col("n_a") + F.col("n_b")) * F.lit(differences.UNSHARED) + F.lit(1e-6)).select("a", "b")
+
+
+def _both_close(x: Column, y: Column) -> Column:
+    """Whether two texts may be similar without a common difference from the usual text. True if those are not known."""
+    return F.coalesce(x["d"] + y["d"] <= (x["mark"]["n"] + y["mark"]["n"]) * F.lit(differences.UNSHARED) + F.lit(1e-6), F.lit(True))
+
+
+def _differing(known: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """How the texts of large groups in several components differ from the usual; None if there is no such group."""
+    parts = known.groupBy("sketch", F.pmod(F.xxhash64("b"), F.lit(SAMPLE)).alias("part")).agg(
+        F.max(F.struct("degree", "b")).alias("head"), F.min("least").alias("low"), F.max("least").alias("high"), F.count("*").alias("n"))
+    samples = parts.groupBy("sketch").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"), F.collect_list("head.b").alias("ids")).filter(
+        F.expr("low < high") & (F.col("n") > LARGE)).select("sketch", F.explode("ids").alias("id")).checkpoint()
+    if samples.isEmpty():
+        return None
+
+    def shingles(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+        for part in arrays.slices(column):
+            hashes, bounds = _labelled(part)
+            yield from np.split(hashes, bounds[1:-1])
+
+    members = known.select("sketch", "salt", "b", "least", F.col("mark.n").alias("n"))
+    return differences.differing(members, samples, _salted, texts, shingles).checkpoint()
+
+
 def _ends(members: DataFrame) -> DataFrame:
     """The smallest and the largest text (``low``, ``high``) of each sketch that several texts share, once for each salt."""
     text = F.struct("b", "mark")
@@ -234,30 +281,45 @@ def _linked(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     other. Each round takes more of them, until every two texts with a common
     sketch have been compared or are in one component. Components are found anew
     only after a round with many links; older ones just cause more comparisons.
-    In these rounds outlines tell apart texts that are not quite similar, as in a
-    large group of copies that all differ too much from each other.
+    In these rounds outlines tell apart texts that are not quite similar.
+
+    In a large group of copies that all differ too much from each other this would
+    still compare every two. There, after the first such round, only texts that
+    differ from the usual text in the same way are compared (see ``differences``),
+    and the rounds go on with texts that are both so close to it that they need not.
     """
     members = sketched.select("b", "mark", F.explode("meetings").alias("sketch")).withColumn("salt", F.pmod("b", F.lit(SALTS)))
     met = members.join(_ends(members), ["sketch", "salt"])
     likely = F.filter(F.array("low", "high"), lambda end: (end["b"] != F.col("b")) & _alike(end["mark"], F.col("mark")))
-    tested = _pairs(met.select("b", F.explode(likely).alias("end")).select(F.col("end.b").alias("a"), "b")).checkpoint()
+    tested = _near_enough(_pairs(met.select("b", F.explode(likely).alias("end")).select(F.col("end.b").alias("a"), "b")), sketched).checkpoint()
     links = _verified(tested, texts).checkpoint()
-    kept = ["sketch", "salt", "b", "mark", "outline"]
-    left = met.filter("n > 3 and b <> low.b and b <> high.b").join(sketched.select("b", "outline").hint("merge"), "b").select(*kept).checkpoint()
+    kept = ["sketch", "salt", "b", "mark", "outline", "d"]
+    left = met.filter("n > 3 and b <> low.b and b <> high.b").join(sketched.select("b", "outline", F.lit(None).cast("int").alias("d")).hint("merge"), "b").select(*kept).checkpoint()
     labels, heads_each, late = components(links), 1, False
+
+    def labelled() -> DataFrame:
+        return left.join(labels.withColumnRenamed("id", "b").hint("merge"), "b", "left").select(*kept, F.coalesce("least", "b").alias("least"), F.coalesce("degree", F.lit(0)).alias("degree"))
+
     while True:
-        known = left.join(labels.withColumnRenamed("id", "b").hint("merge"), "b", "left").select(*kept, F.coalesce("least", "b").alias("least"), F.coalesce("degree", F.lit(0)).alias("degree"))
+        if heads_each == MORE_HEADS and (differing := _differing(labelled(), texts)) is not None:
+            pairs = _near_enough(differences.pairs(differing), sketched).join(tested.hint("merge"), ["a", "b"], "left_anti").checkpoint()
+            links, tested = links.union(_verified(pairs, texts).checkpoint()), tested.union(pairs)
+            labels, late = components(links), False
+            close = differing.select("sketch", "b", F.col("d").alias("found"))
+            left = left.join(close.hint("merge"), ["sketch", "b"], "left").withColumn("d", F.col("found")).filter(
+                F.col("d").isNull() | (F.col("d") <= F.col("mark.n") * F.lit(differences.EARLY))).select(*kept).checkpoint()
+        known = labelled()
         heads = known.groupBy("sketch", F.pmod(F.xxhash64("b"), F.lit(heads_each)).alias("part")).agg(
-            F.max(F.struct("degree", "b", "least", "mark", "outline")).alias("head"), F.min("least").alias("low"), F.max("least").alias("high"))
+            F.max(F.struct("degree", "b", "least", "mark", "outline", "d")).alias("head"), F.min("least").alias("low"), F.max("least").alias("high"))
         heads = heads.groupBy("sketch").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("head").alias("heads")).filter("low < high").select("sketch", "heads").checkpoint()
         if heads.isEmpty():
             return components(links) if late else labels
         met = known.join(_salted(heads).hint("merge"), ["sketch", "salt"])
         if heads_each == 1:  # only texts that are left can be compared from here on
             texts = texts.join(met.select(F.col("b").alias("id")).distinct(), "id", "left_semi").checkpoint()
-        likely = F.filter("heads", lambda head: (head["least"] != F.col("least")) & _alike(head["mark"], F.col("mark")) & _outlined_alike(head["outline"], F.col("outline")))
+        likely = F.filter("heads", lambda head: (head["least"] != F.col("least")) & _alike(head["mark"], F.col("mark")) & _outlined_alike(head["outline"], F.col("outline")) & _both_close(head, F.struct("mark", "d")))
         across = met.select("b", F.explode(likely).alias("head")).select(F.col("head.b").alias("a"), "b")
-        pairs = _pairs(across).join(tested.hint("merge"), ["a", "b"], "left_anti").checkpoint()
+        pairs = _near_enough(_pairs(across), sketched).join(tested.hint("merge"), ["a", "b"], "left_anti").checkpoint()
         left = met.filter(~F.exists("heads", lambda h: h["b"] == F.col("b"))).select(*kept).checkpoint()
         new = _verified(pairs, texts).checkpoint()
         tested = tested.union(pairs)
@@ -288,17 +350,18 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch.column("text")):
-                found, some, sizes, bits = sketches(part)
+                found, some, sizes, bits, odd = sketches(part)
                 marks = np.ascontiguousarray(found.astype(np.uint8)).view(np.int64)
                 ids = batch.column("id").slice(part.first, len(part.offsets) - 1).take(pa.array(some, pa.int64()))
                 keys = np.ascontiguousarray(np.stack([arrays.mix(found[:, i] * U64(31) + found[:, j], k) for k, (i, j) in enumerate(MEETINGS)], axis=1))
                 values = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * len(MEETINGS)), pa.array(keys.ravel().view(np.int64)))
                 mark = pa.StructArray.from_arrays([pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(sizes.astype(np.int64))], names=["left", "right", "n"])
                 outline = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(column).view(np.int64)) for column in bits.T], names=OUTLINE)
-                yield pa.RecordBatch.from_arrays([ids, values, mark, outline], names=["b", "meetings", "mark", "outline"])
+                odds = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * odd.shape[1]), pa.array(odd.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([ids, values, mark, outline, odds], names=["b", "meetings", "mark", "outline", "odd"])
 
     fields = ", ".join(f"{part}: long" for part in OUTLINE)
-    sketched = numbered.filter("id is not null").select("id", "text").mapInArrow(sketch, f"b long, meetings array<long>, mark struct<left: long, right: long, n: long>, outline struct<{fields}>").dropDuplicates(["b"]).checkpoint()
+    sketched = numbered.filter("id is not null").select("id", "text").mapInArrow(sketch, f"b long, meetings array<long>, mark struct<left: long, right: long, n: long>, outline struct<{fields}>, odd array<long>").dropDuplicates(["b"]).checkpoint()
     texts = numbered.filter("id is not null").groupBy("id").agg(F.first("text").alias("text"))
     labels = _linked(sketched, texts).select("id", "least")
     first = F.min(F.struct(F.col("doc").getField(key).alias("key"), "row")).alias("first")

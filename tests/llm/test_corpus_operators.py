@@ -133,6 +133,20 @@ def test_copies_that_only_their_original_links_are_grouped(spark):
     assert {r.class_id for r in got} == {0} and sum(r.is_first for r in got) == 1
 
 
+def test_twins_are_found_among_copies_that_differ_too_much(spark, monkeypatch):
+    original, rows, calls, pairs = prose(300).split(), [], [], near_dedup.differences.pairs
+    for i in range(0, 160, 2):  # each 0.79 like the original, but for its twin less like any other
+        words = list(original)
+        for k, at in enumerate(RND.sample(range(5, 295, 6), 7)):
+            words[at] = f"edit{i}x{k}"
+        rows.append((i, " ".join(words)))
+        rows.append((i + 1, " ".join(words + ["more"])))
+    monkeypatch.setattr(near_dedup, "LARGE", 3)
+    monkeypatch.setattr(near_dedup.differences, "pairs", lambda found: calls.append(1) or pairs(found))
+    got = near_dedup.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(160)} and calls
+
+
 def test_repetition_scores(spark):
     texts = [None, "one two", prose(100), (prose(12) + "\n") * 10, prose(60) + "\nsame line here\nsame line here"]
     got = quality.score_repetition(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
