@@ -292,9 +292,9 @@ def _linked(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     met = members.join(_ends(members), ["sketch", "salt"])
     likely = F.filter(F.array("low", "high"), lambda end: (end["b"] != F.col("b")) & _alike(end["mark"], F.col("mark")))
     tested = _near_enough(_pairs(met.select("b", F.explode(likely).alias("end")).select(F.col("end.b").alias("a"), "b")), sketched).checkpoint()
-    links = _verified(tested, texts).checkpoint()
+    links = blocks.checkpointed(_verified(tested, texts))
     kept = ["sketch", "salt", "b", "mark", "outline", "d"]
-    left = met.filter("n > 3 and b <> low.b and b <> high.b").join(sketched.select("b", "outline", F.lit(None).cast("int").alias("d")).hint("merge"), "b").select(*kept).checkpoint()
+    left = blocks.checkpointed(met.filter("n > 3 and b <> low.b and b <> high.b").join(sketched.select("b", "outline", F.lit(None).cast("int").alias("d")).hint("merge"), "b").select(*kept))
     labels, heads_each, late = components(links), 1, False
 
     def labelled() -> DataFrame:
@@ -303,11 +303,11 @@ def _linked(sketched: DataFrame, texts: DataFrame) -> DataFrame:
     while True:
         if heads_each == MORE_HEADS and (differing := _differing(labelled(), texts)) is not None:
             pairs = _near_enough(differences.pairs(differing), sketched).join(tested.hint("merge"), ["a", "b"], "left_anti").checkpoint()
-            links, tested = links.union(_verified(pairs, texts).checkpoint()), tested.union(pairs)
+            links, tested = links.union(blocks.checkpointed(_verified(pairs, texts))), tested.union(pairs)
             labels, late = components(links), False
             close = differing.select("sketch", "b", F.col("d").alias("found"))
-            left = left.join(close.hint("merge"), ["sketch", "b"], "left").withColumn("d", F.col("found")).filter(
-                F.col("d").isNull() | (F.col("d") <= F.col("mark.n") * F.lit(differences.EARLY))).select(*kept).checkpoint()
+            left = blocks.checkpointed(left.join(close.hint("merge"), ["sketch", "b"], "left").withColumn("d", F.col("found")).filter(
+                F.col("d").isNull() | (F.col("d") <= F.col("mark.n") * F.lit(differences.EARLY))).select(*kept))
         known = labelled()
         heads = known.groupBy("sketch", F.pmod(F.xxhash64("b"), F.lit(heads_each)).alias("part")).agg(
             F.max(F.struct("degree", "b", "least", "mark", "outline", "d")).alias("head"), F.min("least").alias("low"), F.max("least").alias("high"))
@@ -320,8 +320,8 @@ def _linked(sketched: DataFrame, texts: DataFrame) -> DataFrame:
         likely = F.filter("heads", lambda head: (head["least"] != F.col("least")) & _alike(head["mark"], F.col("mark")) & _outlined_alike(head["outline"], F.col("outline")) & _both_close(head, F.struct("mark", "d")))
         across = met.select("b", F.explode(likely).alias("head")).select(F.col("head.b").alias("a"), "b")
         pairs = _near_enough(_pairs(across), sketched).join(tested.hint("merge"), ["a", "b"], "left_anti").checkpoint()
-        left = met.filter(~F.exists("heads", lambda h: h["b"] == F.col("b"))).select(*kept).checkpoint()
-        new = _verified(pairs, texts).checkpoint()
+        left = blocks.checkpointed(met.filter(~F.exists("heads", lambda h: h["b"] == F.col("b"))).select(*kept))
+        new = blocks.checkpointed(_verified(pairs, texts))
         tested = tested.union(pairs)
         if found := new.count():
             links, late = links.union(new), True

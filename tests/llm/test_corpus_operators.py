@@ -227,3 +227,17 @@ def test_pipeline_keeps_clean_documents(spark, tiny_dir):
     raw = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     packed = corpus_pipeline.run(spark, tiny_dir)
     assert 0 < packed.select("doc_id").distinct().count() <= raw.count()
+
+
+def estimate(frame):
+    """Spark's estimate of the size of ``frame``, in digits."""
+    return len(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def test_estimated_sizes_stay_short_while_near_copies_are_linked(spark, monkeypatch):
+    """Each round joins what earlier ones made, and the driver multiplies the sizes of what is joined."""
+    original, found, components = prose(120).split(), [], near_dedup.components
+    rows = [(i, " ".join(["other"] * (i % 2) + original[i:])) for i in range(6)]
+    monkeypatch.setattr(near_dedup, "components", lambda links: found.append(estimate(links)) or components(links))
+    got = near_dedup.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in got} == {0} and found and max(found) <= 20
